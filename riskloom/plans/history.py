@@ -79,7 +79,19 @@ def applicant_history_stats(
     all_periods = list(periods) + list(trend_periods)
     min_month = -max(all_periods) if _finite(all_periods) else None
     groups = balance_groups(balance, min_month)
-    linked = link_groups(credit_owners(bureau), groups)
+    return stats_from_groups(credit_owners(bureau), groups, periods, trend_periods, degenerate, aggregates)
+
+
+def stats_from_groups(
+    owners: DataFrame,
+    groups: DataFrame,
+    periods: Sequence[int | None] = STANDARD_PERIODS,
+    trend_periods: Sequence[int] = (),
+    degenerate: str = "zero",
+    aggregates: dict[str, Sequence[str]] | None = None,
+) -> DataFrame:
+    """Look-back statistics from owner rows and counted monthly groups (see ``balance_groups``)."""
+    linked = link_groups(owners, groups)
     months = month_summary(linked, APPLICANT)
     return lookback_summary(months, APPLICANT, periods, trend_periods, degenerate, aggregates)
 
@@ -118,6 +130,16 @@ def history_feature_table(
 ) -> DataFrame:
     """Per bureau applicant: statistics, trends and fractions in output order."""
     stats = applicant_history_stats(bureau, balance, periods, trend_periods, degenerate)
+    return arrange_features(stats, periods, trend_periods, fraction_pairs)
+
+
+def arrange_features(
+    stats: DataFrame,
+    periods: Sequence[int] = STANDARD_PERIODS,
+    trend_periods: Sequence[int] = STANDARD_TREND_PERIODS,
+    fraction_pairs: Sequence[tuple[int, int]] = STANDARD_FRACTIONS,
+) -> DataFrame:
+    """Add period fractions and order columns: key, statistics, trends, fractions."""
     with_fractions = with_period_fractions(stats, fraction_pairs)
     fraction_names = [
         name for s, lg in fraction_pairs for name, _, _ in fraction_columns(stats.columns, s, lg)
@@ -126,6 +148,18 @@ def history_feature_table(
     return with_fractions.select(*ordered)
 
 
+def standard_features_from_groups(owners: DataFrame, groups: DataFrame) -> DataFrame:
+    """The standard per-applicant history table from owner rows and counted monthly groups."""
+    stats = stats_from_groups(owners, groups, STANDARD_PERIODS, STANDARD_TREND_PERIODS)
+    return arrange_features(stats)
+
+
+def lookback_features_from_groups(owners: DataFrame, groups: DataFrame) -> DataFrame:
+    """Look-back statistics and the 6-month trend (no fractions) from counted groups."""
+    stats = stats_from_groups(owners, groups, STANDARD_PERIODS, STANDARD_TREND_PERIODS)
+    return stats.select(APPLICANT, *stat_columns(STANDARD_PERIODS), trend_name(6))
+
+
 def history_features(spine: DataFrame, bureau: DataFrame, balance: DataFrame) -> DataFrame:
     """The standard history table aligned to ``spine`` (one output row per spine row).
 
