@@ -12,15 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.operators.applications import APPLICANT, null_sentinels
-from riskloom.plans.application import flag_columns, ratio_columns, score_columns
+from riskloom.plans.application import (
+    FLAG_NAMES,
+    RATIO_NAMES,
+    ROW_STAT_NAMES,
+    WEIGHTED_NAME,
+    flag_columns,
+    ratio_columns,
+    score_columns,
+)
 from riskloom.sources.tables import SCHEMAS, clean_nans
 
 # Output columns after the key, in order.
-STREAM_FEATURES = [
-    *[name for name in ratio_columns()],
-    *[name for name in flag_columns()],
-    *[name for name in score_columns()],
-]
+STREAM_FEATURES = [*RATIO_NAMES, *FLAG_NAMES, WEIGHTED_NAME, *ROW_STAT_NAMES]
 
 
 def row_features(applications: DataFrame) -> DataFrame:
