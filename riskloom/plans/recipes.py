@@ -1,6 +1,6 @@
 """The shipped feature definitions: ratios, flags, score statistics, peer recipes.
 
-Names and formulas are part of the output contract of the application table.
+Names and formulas define the output schema of the application table.
 """
 
 from __future__ import annotations
