@@ -27,7 +27,9 @@ from riskloom.llm.words import NOT_ALPHANUMERIC, find_words, list_array
 
 LONGEST_GRAM = 3
 MOST_SHIFT = 4
+#: Share of its words that a copy of a long template has; wording under ten words must be whole.
 LEAST_COVERAGE = 0.8
+LONG_WORDING = 10
 
 
 @dataclass(frozen=True)
@@ -160,7 +162,7 @@ def scan_licenses(
     checked = (
         spans.join(marked.select("key", "words").dropDuplicates(["key"]), "key")
         .withColumn("coverage", coverage)
-        .where(F.col("coverage") >= F.when(F.get(exact, F.col("template")), F.lit(1.0)).otherwise(LEAST_COVERAGE))
+        .where(F.col("coverage") >= F.when(F.col("length") < LONG_WORDING, F.lit(1.0)).otherwise(LEAST_COVERAGE))
         .groupBy("key")
         .agg(
             F.sort_array(

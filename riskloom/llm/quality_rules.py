@@ -42,9 +42,9 @@ RULES = (
     Rule("n_words", least=50),
     Rule("repeat_share", most=0.5),
     Rule("mean_word_length", least=2, most=20),
-    Rule("symbol_share", most=0.1),
+    Rule("symbol_share", most=0.02),
     Rule("stop_word_share", least=0.02),
-    Rule("duplicate_line_share", most=0.3),
+    Rule("duplicate_line_share", most=0.4),
 )
 
 #: The rules that reject a document whatever else the table says.
