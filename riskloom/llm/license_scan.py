@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from riskloom.llm.words import NOT_ALPHANUMERIC, find_words, list_array
 
 LONGEST_GRAM = 3
+SLICE_ROWS = 1000
 MOST_SHIFT = 4
 #: Share of its words that a copy of a long template has; wording under ten words must be whole.
 LEAST_COVERAGE = 0.8
@@ -82,8 +83,7 @@ def scan_licenses(
     rows = _template_grams(templates)
     wanted = {k: np.sort(np.array([r[0] for r in rows if r[1] == k])) for k in {r[1] for r in rows}}
 
-    @F.arrow_udf("struct<n_words: long, hits: array<struct<gram: long, at: int>>, words: array<long>>")
-    def scanned(texts: pa.Array) -> pa.Array:
+    def scan(texts: pa.Array) -> pa.Array:
         words = find_words(texts, NOT_ALPHANUMERIC)
         ends = words.offsets[1:]
         grams, places, owners = [], [], []
@@ -116,6 +116,10 @@ def scan_licenses(
             names=["n_words", "hits", "words"],
         )
 
+    @F.arrow_udf("struct<n_words: long, hits: array<struct<gram: long, at: int>>, words: array<long>>")
+    def scanned(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([scan(texts.slice(at, SLICE_ROWS)) for at in range(0, max(len(texts), 1), SLICE_ROWS)])
+
     key = F.xxhash64(F.col(id_column), F.col(text_column))
     scans = docs.select(F.col(id_column), key.alias("key"), scanned(F.col(text_column)).alias("scan")).select(
         id_column, "key", "scan.*"
