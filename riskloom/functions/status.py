@@ -21,7 +21,7 @@ UNKNOWN_CODE = "X"
 # Codes of the standard status alphabet, used to set rows aside before decoding.
 STANDARD_CODES = ("0", "1", "2", "3", "4", "5", "C", "X")
 
-_DIGITS = "^[0-9]+$"
+_DIGITS = r"\A[0-9]+\z"
 
 
 def is_decodable(status: ColumnLike) -> Column:

@@ -135,6 +135,8 @@ def link_rows(bureau: DataFrame, balance: DataFrame, min_month: int | None = Non
     filled = decode_statuses(fill_missing(rows))
     if min_month is not None:
         filled = filled.where(F.col(MONTH) >= F.lit(min_month))
+    # Always true; as a filter it decodes every status before the join, whichever way the join runs.
+    filled = filled.where(F.col(LEVEL).isNull() | (F.col(LEVEL) >= 0))
     matched = filled.join(owners, CREDIT, "inner").select(APPLICANT, CREDIT, MONTH, STATUS, LEVEL, UNKNOWN)
     if not keep_unmatched:
         return matched

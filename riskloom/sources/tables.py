@@ -102,9 +102,16 @@ def clean_nans(df: DataFrame) -> DataFrame:
 def read_table(spark: SparkSession, folder: str, name: str, columns: list[str] | None = None) -> DataFrame:
     """Read table ``name`` from ``folder`` with its declared schema.
 
+    Columns that are not declared are kept, after the others.  Raises
+    ``ValueError`` if the files lack a declared column.
     ``columns`` restricts the result; the scan then reads only those columns.
     """
-    schema = SCHEMAS[name]
+    declared = SCHEMAS[name]
+    found = spark.read.parquet(table_path(folder, name)).schema
+    missing = [c for c in declared.names if c not in found.names]
+    if missing:
+        raise ValueError(f"{name} lacks the columns {missing}")
+    schema = T.StructType(declared.fields + [f for f in found.fields if f.name not in declared.names])
     df = spark.read.schema(schema).parquet(table_path(folder, name))
     if columns is not None:
         df = df.select(*columns)
