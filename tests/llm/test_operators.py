@@ -121,10 +121,10 @@ def test_encoding_equals_library(spark, folder, texts):
         assert row.decoded_sha256 == hashlib.sha256((text or "").encode()).hexdigest()
 
 
-def test_encoding_in_many_blocks(spark, folder, texts):
+def test_encoding_in_many_slices(spark, folder, texts):
     vocabulary = ByteVocabulary.read(queries.tokenizer_file("byte_bpe_50k.tiktoken"))
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    found = encode_documents(docs.unionByName(docs), vocabulary, block_bytes=20_000).collect()
+    found = encode_documents(docs.unionByName(docs), vocabulary, slice_bytes=20_000).collect()
     assert len(found) == 2 * len(texts)
     assert all(r.ids == vocabulary.encoding.encode_ordinary(texts[r.doc_id] or "") for r in found)
 
