@@ -3,16 +3,23 @@
 Two documents are linked when the Jaccard similarity of their sets of distinct
 word shingles reaches a threshold.  The work is done in four steps:
 
-1. Documents with the same set form one class; its smallest id stands for it.
+1. Documents with the same set form one class; its smallest id stands for it,
+   and a number made from the set names it wherever texts are read.
 2. A set is dealt into parts by a hash of its shingles, and each part is
    summed up by XOR.  Linked sets differ in at most d shingles, so with more
-   than d parts some part is equal in both, and equal parts are found by a join.
-   The number of parts is fixed by the size band of a set.
+   than d parts some part is equal in both, and equal parts are brought together
+   by one shuffle.  The number of parts is fixed by the size band of a set.  A
+   task sends on only one set for each part, so a part that very many sets share
+   stays small.
 3. Sets that share a part, directly or through others, form a candidate group.
    In a group a bit sketch, in which every shingle flips one bit, gives a lower
-   bound of the difference of two sets; pairs within the bound are compared.
-   A large group is split into blocks, and each pair of blocks is a task.
-4. The links found give the components.
+   bound of the difference of two sets.  Only sets within the bound stay together;
+   this parts documents that have no more than a passage in common, and needs no
+   texts.
+4. The texts of the groups that are left are compared, and the links found give
+   the components.
+
+A large group is split into blocks, and each pair of blocks is a task.
 
 No pair of similar documents is missed, and pairs are never written out: a task
 returns only as many links as connect its documents.
@@ -35,13 +42,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.components import connected_components
-from riskloom.llm.words import WHITE_SPACE, find_words, list_array, mix
+from riskloom.llm.words import WHITE_SPACE, find_words, mix
 from riskloom.sources.workspace import fresh_folder
 
 #: Sizes of a band lie within this factor.
 BAND_RATIO = 1.4
 #: Shingles that one verifying task holds of each of its two blocks.
 BLOCK_SHINGLES = 4_000_000
+#: Shingles that the sketches of one block stand for.
+SKETCHED_SHINGLES = 8_000_000
+#: Parts among which a task looks for equal ones before it sends them on.
+SENT_PARTS = 1_000_000
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -105,6 +116,46 @@ def _sketches(sets: list[np.ndarray]) -> np.ndarray:
     return np.stack(rows).view(np.uint64)
 
 
+def _sketch(shingles: np.ndarray) -> bytes:
+    """At least one bit for each shingle.  Half the length is had by laying one half on the other."""
+    bits = 1 << max(8, len(shingles).bit_length())
+    flips = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits)
+    return np.packbits(flips & 1 == 1).tobytes()
+
+
+def _folded(sketch: bytes, length: int) -> np.ndarray:
+    return np.bitwise_xor.reduce(np.frombuffer(sketch, dtype=np.uint64).reshape(-1, length // 8), axis=0)
+
+
+def near_pairs(
+    sizes: np.ndarray, sketches: list[bytes], first_block: np.ndarray | None, threshold: Fraction
+) -> Iterator[tuple[int, int]]:
+    """Links that connect all sets whose sketches do not rule out a link.
+
+    With ``first_block`` only links between the sets in it and the others are looked for.
+    """
+    order = np.argsort(sizes, kind="stable")
+    sizes, lengths = sizes[order], np.array([len(sketches[i]) for i in order])
+    side = None if first_block is None else first_block[order]
+    last = np.searchsorted(sizes, np.floor(sizes / float(threshold) + 1e-9), side="right")
+    share = Parts(threshold).most_different(1 << 40) / (1 << 40)
+    root = np.arange(len(order))
+    for length in np.unique(lengths):
+        a, b = np.searchsorted(lengths, [length, length + 1])
+        rows = np.stack([_folded(sketches[i], length) for i in order[a : last[b - 1]]])
+        for i in range(a, b):
+            near = np.arange(i + 1, last[i])
+            near = near[root[near] != root[i]]
+            if side is not None:
+                near = near[side[near] != side[i]]
+            differ = np.bitwise_count(rows[near - a] ^ rows[i - a]).sum(axis=1)
+            near = near[differ <= (sizes[near] + sizes[i]) * share + 1e-6]
+            if len(near):
+                roots, at = np.unique(root[near], return_index=True)
+                yield from ((int(order[i]), int(order[j])) for j in near[at])
+                root[np.isin(root, roots)] = root[i]
+
+
 def linked_pairs(sets: list[np.ndarray], split: int, threshold: Fraction) -> Iterator[tuple[int, int]]:
     """Links that connect the sets as all their links would.
 
@@ -140,7 +191,73 @@ def linked_pairs(sets: list[np.ndarray], split: int, threshold: Fraction) -> Ite
                 near = near[1:]
 
 
-_SIGNATURE = "id long, n_shingles long, set_key binary, parts array<long>"
+def _set_key(shingles: np.ndarray) -> np.ndarray:
+    """Three numbers that only equal sets have in common."""
+    return np.array([len(shingles), shingles.sum(dtype=np.uint64), mix(shingles).sum(dtype=np.uint64)], np.uint64)
+
+
+def _set_number(key: np.ndarray) -> np.uint64:
+    """One number for a set.  Should two sets get the same, they are only compared once more."""
+    return mix(key[1:] + mix(key[2:]))[0]
+
+
+def _runs(part: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of parts in order: which begin a run of equal ones, and links from each run's first node to its others."""
+    begins = np.append(True, part[1:] != part[:-1])
+    first = node[np.maximum.accumulate(np.where(begins, np.arange(len(part)), 0))]
+    differ = first != node
+    return begins, np.unique(np.stack([first[differ], node[differ]], axis=1), axis=0)
+
+
+def _sent_parts(part: np.ndarray, node: np.ndarray) -> pa.RecordBatch:
+    """One row for each different part.  A link found here goes on as a part that only its two nodes have."""
+    order = np.argsort(part, kind="stable")
+    part, node = part[order], node[order]
+    begins, links = _runs(part, node)
+    own = mix(links[:, 0] + mix(links[:, 1]))
+    columns = np.concatenate([part[begins], own, own]), np.concatenate([node[begins], links[:, 0], links[:, 1]])
+    return pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in columns], names=["part", "node"])
+
+
+def _sharing_sets(texts: DataFrame, width: int, parts: Parts) -> DataFrame:
+    """Links ``a``, ``b`` that connect all sets with an equal part."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, nodes, n = [], [], 0
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1000):
+                for shingles in shingle_sets(batch["text"].slice(at, 1000), width):
+                    keys = parts.keys(shingles)
+                    if len(keys):
+                        found.append(keys)
+                        nodes.append(np.full(len(keys), _set_number(_set_key(shingles))))
+                        n += len(keys)
+                    if n >= SENT_PARTS:
+                        yield _sent_parts(np.concatenate(found), np.concatenate(nodes))
+                        found, nodes, n = [], [], 0
+        if n:
+            yield _sent_parts(np.concatenate(found), np.concatenate(nodes))
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = node = np.zeros(0, dtype=np.int64)
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            # The last node seen stands for its run, which may go on in this batch.
+            part = np.append(part[-1:], batch["part"].to_numpy())
+            node = np.append(node[-1:], batch["node"].to_numpy())
+            _, links = _runs(part, node)
+            yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], names=["a", "b"])
+
+    return (
+        texts.mapInArrow(cut, "part long, node long")
+        .repartition("part")
+        .sortWithinPartitions("part")
+        .mapInArrow(link, "a long, b long")
+    )
+
+
+_SIGNATURE = "id long, n_shingles long, set_key binary, set_number long, sketch binary"
 
 
 def link_similar(
@@ -155,20 +272,21 @@ def link_similar(
     parts = Parts(threshold)
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
 
-    def set_key(shingles: np.ndarray) -> bytes:
-        return np.array([len(shingles), shingles.sum(dtype=np.uint64), mix(shingles).sum(dtype=np.uint64)], np.uint64).tobytes()
-
     def signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
-                sizes, keys, found = [], [], []
-                for shingles in shingle_sets(part["text"], width):
-                    sizes.append(len(shingles))
-                    keys.append(set_key(shingles))
-                    found.append(parts.keys(shingles).view(np.int64))
-                columns = [part["id"], pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), list_array(found, pa.int64())]
-                yield pa.RecordBatch.from_arrays(columns, names=["id", "n_shingles", "set_key", "parts"])
+                found = [(_set_key(shingles), _sketch(shingles)) for shingles in shingle_sets(part["text"], width)]
+                keys = [key for key, _ in found]
+                columns = [
+                    part["id"],
+                    pa.array([int(key[0]) for key in keys], pa.int64()),
+                    pa.array([key.tobytes() for key in keys], pa.binary()),
+                    pa.array(np.array([_set_number(key) for key in keys], dtype=np.uint64).view(np.int64)),
+                    pa.array([sketch for _, sketch in found], pa.binary()),
+                ]
+                names = ["id", "n_shingles", "set_key", "set_number", "sketch"]
+                yield pa.RecordBatch.from_arrays(columns, names=names)
 
     folder = fresh_folder(spark, "shingle-signatures")
     texts.mapInArrow(signatures, _SIGNATURE).write.parquet(folder)
@@ -176,34 +294,38 @@ def link_similar(
 
     classes = (
         signed.where("n_shingles > 0 and id is not null")
-        .groupBy("set_key")
-        .agg(F.min("id").alias("head"), F.max("n_shingles").alias("n"))
-    )
-    heads = signed.join(classes.select(F.col("head").alias("id"), "set_key"), ["id", "set_key"]).select("id", "parts")
-    keyed = heads.select("id", F.explode("parts").alias("part"))
-    shared = keyed.groupBy("part").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
-    candidates = connected_components(keyed.join(shared, "part").where("id > least").select("id", "least").distinct())
-
-    # Blocks of a candidate group, by its number of shingles; each pair of blocks is compared by one task.
-    groups = candidates.unionByName(candidates.select(F.col("root").alias("node"), "root").distinct())
-    members = groups.join(classes.select("head", "n", "set_key"), F.col("node") == F.col("head")).select(
-        "node", "root", "n", "set_key"
+        .groupBy("set_key", "set_number")
+        .agg(F.min("id").alias("head"), F.max("n_shingles").alias("n"), F.max("sketch").alias("sketch"))
     )
-    blocks = members.groupBy("root").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("n_blocks"))
-    block = F.pmod(F.xxhash64("node"), F.col("n_blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
-    tasks = (
-        members.join(blocks, "root")
-        .select("node", "root", "set_key", block.alias("block"), other.alias("other"))
-        .select(
-            "node",
-            "set_key",
-            "root",
-            F.least("block", "other").alias("low"),
-            F.greatest("block", "other").alias("high"),
-            "block",
+    candidates = connected_components(_sharing_sets(texts.where("id is not null"), width, parts))
+
+    def in_blocks(groups: DataFrame, named: str, block_shingles: int, column: str) -> DataFrame:
+        """The sets of each group, once for every pair of blocks to compare; groups name them by ``named``."""
+        whole = groups.unionByName(groups.select(F.col("root").alias("node"), "root").distinct())
+        members = whole.join(classes, F.col("node") == F.col(named)).select(F.col("head").alias("node"), "root", "n", column)
+        blocks = members.groupBy("root").agg(F.ceil(F.sum("n") / block_shingles).cast("int").alias("n_blocks"))
+        block = F.pmod(F.xxhash64("node"), F.col("n_blocks")).cast("int")
+        other = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
+        return (
+            members.join(blocks, "root")
+            .select("node", "root", "n", column, block.alias("block"), other.alias("other"))
+            .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+            .drop("other")
         )
+
+    def sketched(table: pa.Table) -> pa.Table:
+        block, node = table["block"].to_numpy(), table["node"].to_numpy()
+        first_block = block == block.min() if block.min() != block.max() else None
+        found = near_pairs(table["n"].to_numpy(), table["sketch"].to_pylist(), first_block, threshold)
+        pairs = np.array(list(found), dtype=np.int64).reshape(-1, 2)
+        return pa.table({"a": node[pairs[:, 0]], "b": node[pairs[:, 1]]})
+
+    near = connected_components(
+        in_blocks(candidates, "set_number", SKETCHED_SHINGLES, "sketch")
+        .groupBy("root", "low", "high")
+        .applyInArrow(sketched, "a long, b long")
     )
+    tasks = in_blocks(near, "head", BLOCK_SHINGLES, "set_key").drop("n")
 
     def verified(table: pa.Table) -> pa.Table:
         one = table.combine_chunks().sort_by([("block", "ascending"), ("node", "ascending")])
@@ -214,7 +336,7 @@ def link_similar(
             column = one["text"].slice(at, 1000).combine_chunks()
             for i, shingles in enumerate(shingle_sets(column, width), at):
                 node = one["node"][i].as_py()
-                if node not in seen and set_key(shingles) == expected[i]:
+                if node not in seen and _set_key(shingles).tobytes() == expected[i]:
                     seen.add(node)
                     nodes.append(node)
                     sets.append(shingles)

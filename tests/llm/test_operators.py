@@ -283,6 +283,7 @@ def test_copies(spark, folder, texts):
 @pytest.mark.parametrize("width, threshold", [(3, Fraction(9, 10)), (5, Fraction(4, 5))])
 def test_near_copies_of_many_sizes(spark, monkeypatch, width, threshold):
     monkeypatch.setattr("riskloom.llm.shingle_join.BLOCK_SHINGLES", 2000)
+    monkeypatch.setattr("riskloom.llm.shingle_join.SKETCHED_SHINGLES", 3000)
     texts, i = {}, 100
     for size in (8, 15, 30, 60, 150, 400):
         base = [f"w{size}x{k}" for k in range(size)]
