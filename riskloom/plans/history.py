@@ -40,6 +40,7 @@ from riskloom.operators.lookback import (
     with_period_fractions,
 )
 from riskloom.sources.tables import CreditTables
+from riskloom.sources.workspace import fresh_folder
 
 # Look-backs, trend look-backs and fraction pairs of the standard history table.
 STANDARD_PERIODS = (6, 12)
@@ -236,7 +237,14 @@ def run_credit_lookback_stats(spark: SparkSession, folder: str) -> DataFrame:
     return stats.select(CREDIT, *stat_columns(STANDARD_PERIODS))
 
 
-def run_history_features(spark: SparkSession, folder: str) -> DataFrame:
+def run_history_features(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write the standard history table to ``output``, replacing what is there, and return it as written.
+
+    Without ``output`` a new shared working folder is used.
+    """
     tables = CreditTables(spark, folder)
     bureau, balance = _bureau_inputs(spark, folder)
-    return history_features(application_keys(tables, distinct=False), bureau, balance)
+    output = output or fresh_folder(spark, "history-features")
+    features = history_features(application_keys(tables, distinct=False), bureau, balance)
+    features.write.mode("overwrite").parquet(output)
+    return spark.read.parquet(output)

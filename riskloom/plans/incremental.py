@@ -85,13 +85,15 @@ class HistoryFeatureStore:
     def credits(self) -> DataFrame:
         if not self._exists(self.credits_path):
             return self.spark.createDataFrame([], f"{APPLICANT} bigint, {CREDIT} bigint")
-        return self.spark.read.parquet(self.credits_path).select(APPLICANT, CREDIT)
+        schema = f"{APPLICANT} bigint, {CREDIT} bigint, {BATCH} int"
+        return self.spark.read.schema(schema).parquet(self.credits_path).select(APPLICANT, CREDIT)
 
     def month_groups(self) -> DataFrame:
         schema = f"{CREDIT} bigint, {MONTH} int, {LEVEL} int, n_rows bigint, n_unknown bigint"
         if not self._exists(self.months_path):
             return self.spark.createDataFrame([], schema)
-        stored = self.spark.read.parquet(self.months_path)
+        # With a schema, a folder that only empty batches were written to can be read.
+        stored = self.spark.read.schema(f"{schema}, {BATCH} int").parquet(self.months_path)
         return stored.groupBy(CREDIT, MONTH, LEVEL).agg(
             F.sum("n_rows").alias("n_rows"), F.sum("n_unknown").alias("n_unknown")
         )
@@ -105,9 +107,10 @@ class HistoryFeatureStore:
         """Create the table: one row per distinct spine applicant, features from ``bureau`` alone.
 
         ``bureau`` (optional) is stored as static credit state, e.g. when only
-        monthly rows will arrive later.  Does nothing if the table exists.
+        monthly rows will arrive later.  Does nothing if the table was written
+        completely; a first write that was stopped is done again.
         """
-        if self._exists(self.features_path):
+        if self._exists(f"{self.features_path}/_SUCCESS"):
             return
         if bureau is not None:
             self._write_partition(bureau.select(APPLICANT, CREDIT).withColumn(BATCH, F.lit(-1)),
@@ -129,7 +132,7 @@ class HistoryFeatureStore:
         if balance is not None:
             groups = balance_groups(balance).withColumn(BATCH, F.lit(batch_id))
             self._write_partition(groups, self.months_path, BATCH)
-            touched.append(self.spark.read.parquet(f"{self.months_path}/{BATCH}={batch_id}").select(CREDIT))
+            touched.append(balance.select(CREDIT))
         if touched:
             self._refresh(touched)
         self._mark(batch_id)
