@@ -1,6 +1,6 @@
 """User-supplied Python logic, run where Spark places the data.
 
-Two entry points for logic the built-in expressions cannot state:
+Three entry points for logic the built-in expressions cannot state:
 
 * :func:`grouped_features` runs a function on each entity's rows (as a pandas
   DataFrame) and collects the record it returns as one output row.  Rows are
@@ -9,6 +9,8 @@ Two entry points for logic the built-in expressions cannot state:
   by its distinct rows (credits x months x statuses for a monthly history),
   not by its raw row count, and a hot entity never ships all its raw rows to
   one Python worker.
+* :func:`row_features` runs a function on all the actual rows of each entity,
+  repeats included, handed over in order and in pieces.
 * :func:`map_values` applies a function to every value of a column, missing
   values included, in Arrow batches.
 
@@ -18,16 +20,18 @@ values), since they are pickled to the Python workers.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from functools import reduce
-
 import sys
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 
 WEIGHT = "n_rows"
 
@@ -71,12 +75,54 @@ def grouped_features(
     return compact.groupBy(*keys).applyInPandas(apply, out_schema)
 
 
+def row_features(
+    counted: DataFrame,
+    key: str,
+    order: Sequence[tuple[str, str]],
+    func: Callable[[Iterator[pd.DataFrame]], dict],
+    schema: str,
+    chunk: int = 100_000,
+) -> DataFrame:
+    """One output row per key with the record ``func`` makes of all the key's rows.
+
+    ``counted`` holds distinct rows with their number in ``n_rows``.  They are
+    repeated only on their way into ``func``, which gets the actual rows in
+    ``order`` as frames of at most ``chunk`` rows: memory is bounded by the
+    distinct rows of a key, however often they repeat.  (A function that wants
+    a single frame can ``pd.concat`` them.)  Whole-number columns with missing
+    values stay whole numbers.  ``schema`` declares the record without the key.
+    """
+    _ship_by_value(func)
+    key_type = counted.schema[key].dataType.simpleString()
+    out_schema = T.StructType.fromDDL(f"`{key}` {key_type}, {schema}")
+    arrow_schema = to_arrow_schema(out_schema)
+    whole = {pa.int32(): pd.Int32Dtype(), pa.int64(): pd.Int64Dtype()}
+
+    def apply(group_key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by(list(order))
+        ends = np.cumsum(rows[WEIGHT].to_numpy())
+        rows = rows.drop_columns([WEIGHT])
+
+        def frames() -> Iterator[pd.DataFrame]:
+            for start in range(0, int(ends[-1]), chunk):
+                numbers = np.arange(start, min(start + chunk, int(ends[-1])))
+                yield rows.take(pa.array(np.searchsorted(ends, numbers, side="right"))).to_pandas(types_mapper=whole.get)
+
+        return pa.Table.from_pylist([{key: group_key[0].as_py(), **func(frames())}], schema=arrow_schema)
+
+    return counted.groupBy(key).applyInArrow(apply, out_schema)
+
+
 def map_values(column: Column | str, func: Callable, return_type: T.DataType | str) -> Column:
-    """Apply ``func`` to every value of ``column`` (``None`` for missing), Arrow-batched."""
+    """Apply ``func`` to every value of ``column`` (``None`` for missing), in Arrow batches.
+
+    Values arrive as plain Python objects, so whole numbers stay whole beside missing ones.
+    """
     _ship_by_value(func)
+    arrow_type = to_arrow_type(T.DataType.fromDDL(return_type) if isinstance(return_type, str) else return_type)
 
-    @F.pandas_udf(return_type)
-    def mapped(values: pd.Series) -> pd.Series:
-        return values.astype(object).where(values.notna(), None).map(func)
+    @F.arrow_udf(return_type)
+    def mapped(values: pa.Array) -> pa.Array:
+        return pa.array([func(value) for value in values.to_pylist()], arrow_type)
 
     return mapped(F.col(column) if isinstance(column, str) else column)

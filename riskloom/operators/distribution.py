@@ -9,11 +9,13 @@ distinct levels it has, not the number of its rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.operators.balance import APPLICANT, CREDIT, LEVEL, MONTH
-from riskloom.operators.lookback import month_summary
+from riskloom.operators.balance import APPLICANT, CREDIT, LEVEL, MONTH, in_lookback
+from riskloom.operators.lookback import month_summary, period_prefix
 
 # Rows generated per task slice when expanding a counted group back into rows.
 EXPANSION_CHUNK = 1_000_000
@@ -49,6 +51,33 @@ def level_distribution(linked: DataFrame, key: str = APPLICANT, prefix: str = "a
     )
 
 
+def lookback_distribution(linked: DataFrame, periods: Sequence[int], key: str = APPLICANT) -> DataFrame:
+    """Count, minimum, exact median and interquartile range of the levels in each look-back.
+
+    All look-backs are read off one histogram per key, which counts each level
+    once per period.  An empty look-back has count 0 and other values missing.
+    """
+    def rows_in(period: int):
+        return F.sum(F.when(in_lookback(period), F.col("n_rows")).otherwise(0)).alias(f"_n{period}")
+
+    hist = linked.groupBy(key, LEVEL).agg(*[rows_in(p) for p in periods])
+    aggregates, columns = [], []
+    for p in periods:
+        name, n = f"{period_prefix(p)}{LEVEL}", F.col(f"_n{p}")
+        aggregates += [
+            F.sum(n).cast("long").alias(f"{name}_count"),
+            F.min(F.when(n > 0, F.col(LEVEL))).alias(f"{name}_min"),
+            F.percentile(F.col(LEVEL), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), n).alias(f"_q{p}"),
+        ]
+        columns += [
+            f"{name}_count",
+            f"{name}_min",
+            F.col(f"_q{p}")[1].alias(f"{name}_median"),
+            (F.col(f"_q{p}")[2] - F.col(f"_q{p}")[0]).alias(f"{name}_iqr"),
+        ]
+    return hist.groupBy(key).agg(*aggregates).select(key, *columns)
+
+
 def rank_quantiles(linked: DataFrame, key: str = APPLICANT, quantiles=(0.25, 0.5, 0.75),
                    names=("approx_q1", "approx_median", "approx_q3")) -> DataFrame:
     """Level at rank ``ceil(q*n)`` (1-based, ascending) of the non-missing levels, per key.

@@ -7,6 +7,10 @@ show how a team plugs its own Python logic into the Spark jobs.
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Callable, Iterator
+
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,11 +21,14 @@ from riskloom.operators.balance import (
     LEVEL,
     MONTH,
     STATUS,
+    UNKNOWN,
     balance_groups,
     credit_owners,
+    decode_statuses,
+    fill_missing,
     link_groups,
 )
-from riskloom.operators.custom import grouped_features, map_values
+from riskloom.operators.custom import grouped_features, map_values, row_features
 from riskloom.sources.tables import CreditTables
 
 PROFILE_SCHEMA = (
@@ -29,6 +36,8 @@ PROFILE_SCHEMA = (
     "latest_delinquent_month int, delinquent_share double"
 )
 
+MONTHLY_ROW_SCHEMA = "n_rows bigint, median_level double, top_status string, longest_late_run bigint"
+
 # Readable labels of the monthly status codes.
 STATUS_LABELS = {
     "0": "no days past due",
@@ -59,6 +68,32 @@ def delinquency_profile(rows: pd.DataFrame) -> dict:
     }
 
 
+def monthly_row_profile(frames: Iterator[pd.DataFrame]) -> dict:
+    """Summarise one applicant's actual monthly rows, which come newest first."""
+    n_rows = longest = run = 0
+    levels, statuses = Counter(), Counter()
+    for rows in frames:
+        n_rows += len(rows)
+        levels.update(rows[LEVEL].value_counts().to_dict())
+        statuses.update(rows[STATUS].value_counts().to_dict())
+        breaks = np.flatnonzero(~(rows[LEVEL] > 0).fillna(False).to_numpy(dtype=bool))
+        if len(breaks):
+            longest = max(longest, run + int(breaks[0]), int(np.diff(breaks).max(initial=1)) - 1)
+            run = len(rows) - 1 - int(breaks[-1])
+        else:
+            run += len(rows)
+        longest = max(longest, run)
+    ordered = sorted(levels)
+    ends = np.cumsum([levels[level] for level in ordered])
+    middle = [ordered[np.searchsorted(ends, at, side="right")] for at in ((ends[-1] - 1) // 2, ends[-1] // 2)] if ordered else []
+    return {
+        "n_rows": n_rows,
+        "median_level": sum(middle) / 2 if middle else None,
+        "top_status": min(statuses, key=lambda status: (-statuses[status], status), default=None),
+        "longest_late_run": longest,
+    }
+
+
 def status_label(status: str | None) -> str:
     if status is None:
         return MISSING_LABEL
@@ -72,6 +107,34 @@ def applicant_profiles(bureau: DataFrame, balance: DataFrame) -> DataFrame:
                             PROFILE_SCHEMA, weight="n_rows")
 
 
+def monthly_row_features(
+    bureau: DataFrame, balance: DataFrame, func: Callable[[Iterator[pd.DataFrame]], dict], schema: str
+) -> DataFrame:
+    """Run ``func`` on all linked monthly rows of each applicant in ``bureau``.
+
+    The rows are those of :func:`riskloom.operators.balance.link_rows`, padded
+    rows of credits without months included; they are counted before they are
+    shuffled.  An undecodable status fails the job.
+    """
+    months = decode_statuses(fill_missing(balance.select(CREDIT, MONTH, STATUS)))
+    counted = months.groupBy(CREDIT, MONTH, STATUS, LEVEL, UNKNOWN).agg(F.count(F.lit(1)).alias("_months"))
+    owners = credit_owners(bureau).groupBy(APPLICANT, CREDIT).agg(F.count(F.lit(1)).alias("_listed"))
+    linked = owners.join(counted, CREDIT, "left").select(
+        APPLICANT, CREDIT, MONTH, STATUS, LEVEL,
+        F.coalesce(UNKNOWN, F.lit(0)).alias(UNKNOWN),
+        (F.col("_listed") * F.coalesce("_months", F.lit(1))).alias("n_rows"),
+    )
+    newest_first = [(MONTH, "descending"), (CREDIT, "ascending"), (LEVEL, "ascending")]
+    return row_features(linked, APPLICANT, newest_first, func, schema)
+
+
+def run_custom_monthly_row_features(spark: SparkSession, folder: str) -> DataFrame:
+    tables = CreditTables(spark, folder)
+    return monthly_row_features(
+        tables.bureau([APPLICANT, CREDIT]), tables.bureau_balance(), monthly_row_profile, MONTHLY_ROW_SCHEMA
+    )
+
+
 def run_custom_per_applicant_features(spark: SparkSession, folder: str) -> DataFrame:
     tables = CreditTables(spark, folder)
     return applicant_profiles(tables.bureau([APPLICANT, CREDIT]), tables.bureau_balance())

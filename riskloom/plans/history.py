@@ -248,3 +248,13 @@ def run_history_features(spark: SparkSession, folder: str, output: str | None =
     features = history_features(application_keys(tables, distinct=False), bureau, balance)
     features.write.mode("overwrite").parquet(output)
     return spark.read.parquet(output)
+
+
+def run_history_feature_table(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write the features of every applicant in ``bureau``, for later runs to reuse, and return them as written.
+
+    ``output`` is replaced; without it a new shared working folder is used.
+    """
+    output = output or fresh_folder(spark, "history-feature-table")
+    history_feature_table(*_bureau_inputs(spark, folder)).write.mode("overwrite").parquet(output)
+    return spark.read.parquet(output)

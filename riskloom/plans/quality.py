@@ -27,7 +27,12 @@ from riskloom.operators.balance import (
     quarantine_statuses,
     validated_month_filter,
 )
-from riskloom.operators.distribution import level_distribution, rank_quantiles, recency_positions
+from riskloom.operators.distribution import (
+    level_distribution,
+    lookback_distribution,
+    rank_quantiles,
+    recency_positions,
+)
 from riskloom.plans.history import run_history_features
 from riskloom.sources.tables import CreditTables
 from riskloom.sources.workspace import fresh_folder
@@ -90,6 +95,12 @@ def run_history_level_distribution(spark: SparkSession, folder: str) -> DataFram
     return level_distribution(_linked_groups(CreditTables(spark, folder)))
 
 
+def run_lookback_level_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    tables = CreditTables(spark, folder)
+    groups = balance_groups(tables.bureau_balance(), min_month=-12)
+    return lookback_distribution(link_groups(credit_owners(tables.bureau([APPLICANT, CREDIT])), groups), (6, 12))
+
+
 def run_approx_history_iqr(spark: SparkSession, folder: str) -> DataFrame:
     return rank_quantiles(_linked_groups(CreditTables(spark, folder)))
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from riskloom.plans import application, history, quality, reference_sql
+from riskloom.plans import application, category_risk, history, portfolio, quality, reference_sql
 from tests.compare import assert_frames_match, duckdb_frame
 
 CASES = [
@@ -16,6 +16,10 @@ CASES = [
     ("orphan_balance_rows", quality.run_orphan_balance_rows, ["SK_ID_BUREAU"]),
     ("balance_duplicate_report", quality.run_balance_duplicate_report, ["SK_ID_BUREAU", "MONTHS_BALANCE"]),
     ("credit_history_coverage", quality.run_credit_history_coverage, ["SK_ID_CURR"]),
+    ("lookback_level_distribution", quality.run_lookback_level_distribution, ["SK_ID_CURR"]),
+    ("credit_portfolio_features", portfolio.run_credit_portfolio_features, ["SK_ID_CURR"]),
+    ("delinquency_roll_rates", portfolio.run_delinquency_roll_rates, ["from_level", "to_level"]),
+    ("category_risk_encoding", category_risk.run_category_risk_encoding, None),
 ]
 
 
