@@ -1,36 +1,38 @@
 """Keeping a per-applicant history feature table current as input arrives in batches.
 
-Layout under ``root`` (plain Parquet folders on shared storage):
-
-``state/credits/batch_id=N``  bureau rows (SK_ID_CURR, SK_ID_BUREAU) of batch N
-``state/months/batch_id=N``   monthly rows of batch N, counted per (credit, month, level)
-``features/bucket=B``         the feature table, hash-bucketed by applicant
-``batches/N``                 marker written once batch N is fully applied
-
-Applying a batch writes its state partitions (replacing them, so a replay
-after a stop rewrites the same files), finds the applicants whose credits
-the batch touches, recomputes exactly those applicants from the summed state
-of all batches, and rewrites only the feature buckets that hold them, with
-Spark's dynamic partition overwrite.  Every statistic is a function of
-per-(credit, month, level) counts, which add up across batches, so the
-result equals a full recomputation over everything received so far.  A batch
-whose marker exists is skipped, so replays leave the table unchanged.
+The store holds four tables, each cut into hash buckets:
+
+``credits``   (SK_ID_CURR, SK_ID_BUREAU), by applicant
+``owners``    the same rows, by credit
+``months``    monthly rows counted per (credit, month, level), by credit
+``features``  the feature table, by applicant
+
+A batch reads and rewrites only the buckets it touches.  New buckets are written
+to new folders; a small file in ``versions`` then names the folders that make up
+the store, and appears under its name only when it is whole.  A batch that stops
+earlier leaves the store as it was and can be applied again.  Folders that the
+newest version does not name are left for the owner of the storage to clear.
+
+Every statistic is a function of counts that add up across batches, so the
+result equals a full recomputation over everything received so far.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators.balance import APPLICANT, CREDIT, LEVEL, MONTH, balance_groups
-from riskloom.sources.workspace import fresh_folder
 
 FeatureBuilder = Callable[[DataFrame, DataFrame], DataFrame]
 
 BUCKET = "bucket"
-BATCH = "batch_id"
+_CREDITS = f"{APPLICANT} bigint, {CREDIT} bigint"
+_MONTHS = f"{CREDIT} bigint, {MONTH} int, {LEVEL} int, n_rows bigint, n_unknown bigint"
 
 
 class HistoryFeatureStore:
@@ -38,7 +40,9 @@ class HistoryFeatureStore:
 
     ``builder(owners, groups)`` computes features for the applicants of
     ``owners`` from counted monthly groups; it must return one row per
-    applicant with SK_ID_CURR first.
+    applicant with SK_ID_CURR first.  ``buckets`` is fixed when the store is
+    created: choose it so that one bucket of monthly counts is a few hundred
+    megabytes.
     """
 
     def __init__(self, spark: SparkSession, root: str, builder: FeatureBuilder, buckets: int = 16):
@@ -47,117 +51,134 @@ class HistoryFeatureStore:
         self.builder = builder
         self.buckets = buckets
 
-    # paths -----------------------------------------------------------------
-    @property
-    def credits_path(self) -> str:
-        return f"{self.root}/state/credits"
-
-    @property
-    def months_path(self) -> str:
-        return f"{self.root}/state/months"
-
-    @property
-    def features_path(self) -> str:
-        return f"{self.root}/features"
-
-    def _marker(self, batch_id: int) -> str:
-        return f"{self.root}/batches/{batch_id}"
-
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hadoop_path)
-
-    def _mark(self, batch_id: int) -> None:
-        jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(self._marker(batch_id))
-        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        fs.create(hadoop_path, True).close()
-
-    def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64(F.col(APPLICANT)), F.lit(self.buckets)).cast("int")
-
-    # state -----------------------------------------------------------------
-    def _write_partition(self, df: DataFrame, path: str, partition: str) -> None:
-        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
-
-    def credits(self) -> DataFrame:
-        if not self._exists(self.credits_path):
-            return self.spark.createDataFrame([], f"{APPLICANT} bigint, {CREDIT} bigint")
-        schema = f"{APPLICANT} bigint, {CREDIT} bigint, {BATCH} int"
-        return self.spark.read.schema(schema).parquet(self.credits_path).select(APPLICANT, CREDIT)
-
-    def month_groups(self) -> DataFrame:
-        schema = f"{CREDIT} bigint, {MONTH} int, {LEVEL} int, n_rows bigint, n_unknown bigint"
-        if not self._exists(self.months_path):
-            return self.spark.createDataFrame([], schema)
-        # With a schema, a folder that only empty batches were written to can be read.
-        stored = self.spark.read.schema(f"{schema}, {BATCH} int").parquet(self.months_path)
-        return stored.groupBy(CREDIT, MONTH, LEVEL).agg(
-            F.sum("n_rows").alias("n_rows"), F.sum("n_unknown").alias("n_unknown")
-        )
+    # versions ----------------------------------------------------------------
+    def _file_system(self):
+        context = self.spark.sparkContext
+        path = context._jvm.org.apache.hadoop.fs.Path
+        return path, path(self.root).getFileSystem(context._jsc.hadoopConfiguration())
+
+    def _names(self, folder: str) -> list[str]:
+        path, files = self._file_system()
+        return [f.getPath().getName() for f in files.listStatus(path(folder))] if files.exists(path(folder)) else []
+
+    def _version(self) -> dict | None:
+        """The newest version: its number, the last batch of each source, and the folder of every bucket."""
+        numbers = [int(name) for name in self._names(f"{self.root}/versions") if name.isdigit()]
+        if not numbers:
+            return None
+        return json.loads(self.spark.read.text(f"{self.root}/versions/{max(numbers)}", wholetext=True).first()[0])
+
+    def _publish(self, version: dict) -> None:
+        path, files = self._file_system()
+        draft = path(f"{self.root}/versions/_{uuid.uuid4().hex}")
+        out = files.create(draft, False)
+        out.writeBytes(json.dumps(version))
+        out.close()
+        if not files.rename(draft, path(f"{self.root}/versions/{version['number']}")):
+            raise RuntimeError(f"another writer has published version {version['number']} of {self.root}")
+
+    # buckets -----------------------------------------------------------------
+    def _bucket(self, column: str) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(self.buckets)).cast("int")
+
+    def _touched(self, rows: DataFrame, column: str) -> list[str]:
+        """Buckets of the rows; there are never more than ``buckets``."""
+        return [str(r[0]) for r in rows.select(self._bucket(column)).distinct().collect()]
+
+    def _read(self, version: dict, table: str, schema: str | None = None, buckets: list[str] | None = None) -> DataFrame:
+        folders = version["tables"].get(table, {})
+        paths = [path for bucket, path in folders.items() if buckets is None or bucket in buckets]
+        if not paths:
+            return self.spark.createDataFrame([], schema or f"{APPLICANT} bigint")
+        reader = self.spark.read
+        return (reader.schema(schema) if schema else reader).parquet(*paths)
+
+    def _write(self, version: dict, table: str, rows: DataFrame, column: str) -> None:
+        """Write whole buckets to a new folder and name them in ``version``."""
+        folder = f"{self.root}/{table}/{uuid.uuid4().hex}"
+        rows.withColumn(BUCKET, self._bucket(column)).hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(folder)
+        written = {name.split("=")[1]: f"{folder}/{name}" for name in self._names(folder) if name.startswith(BUCKET)}
+        version["tables"].setdefault(table, {}).update(written)
 
+    # operations --------------------------------------------------------------
     def table(self) -> DataFrame:
-        """The current feature table (without the bucket column)."""
-        return self.spark.read.parquet(self.features_path).drop(BUCKET)
+        """The current feature table."""
+        version = self._version()
+        if version is None:
+            raise ValueError(f"no feature table at {self.root}")
+        return self._read(version, "features")
 
-    # operations --------------------------------------------------------------
     def initialize(self, spine: DataFrame, bureau: DataFrame | None = None) -> None:
         """Create the table: one row per distinct spine applicant, features from ``bureau`` alone.
 
-        ``bureau`` (optional) is stored as static credit state, e.g. when only
-        monthly rows will arrive later.  Does nothing if the table was written
-        completely; a first write that was stopped is done again.
+        ``bureau`` (optional) is stored too, e.g. when only monthly rows will
+        arrive later.  Does nothing if the store exists.
         """
-        if self._exists(f"{self.features_path}/_SUCCESS"):
+        if self._version() is not None:
             return
+        version = {"number": 0, "batches": {}, "tables": {}}
         if bureau is not None:
-            self._write_partition(bureau.select(APPLICANT, CREDIT).withColumn(BATCH, F.lit(-1)),
-                                  self.credits_path, BATCH)
-        ids = spine.select(APPLICANT).distinct()
-        features = self.builder(self.credits(), self.month_groups())
-        rows = ids.join(features, APPLICANT, "left").select(*features.columns).withColumn(BUCKET, self._bucket())
-        rows.write.mode("overwrite").partitionBy(BUCKET).parquet(self.features_path)
-
-    def apply(self, batch_id: int, bureau: DataFrame | None = None, balance: DataFrame | None = None) -> bool:
-        """Merge one batch; returns False if the batch was already applied."""
-        if self._exists(self._marker(batch_id)):
+            self._add_credits(version, bureau.select(APPLICANT, CREDIT))
+        features = self.builder(self._read(version, "credits", _CREDITS), self._read(version, "months", _MONTHS))
+        rows = spine.select(APPLICANT).distinct().join(features, APPLICANT, "left").select(*features.columns)
+        self._write(version, "features", rows, APPLICANT)
+        self._publish(version)
+
+    def apply(
+        self, batch_id: int, bureau: DataFrame | None = None, balance: DataFrame | None = None, source: str = "batches"
+    ) -> bool:
+        """Merge one batch; returns False if it was applied before.
+
+        Batch ids rise within a ``source``; each source, such as a stream with
+        its own checkpoint, numbers its batches on its own.
+        """
+        version = self._version()
+        if version is None:
+            raise ValueError(f"no feature table at {self.root}")
+        if batch_id <= version["batches"].get(source, -1):
             return False
-        touched = []
+        changed = self.spark.createDataFrame([], f"{CREDIT} bigint")
         if bureau is not None:
-            self._write_partition(bureau.select(APPLICANT, CREDIT).withColumn(BATCH, F.lit(batch_id)),
-                                  self.credits_path, BATCH)
-            touched.append(bureau.select(CREDIT))
+            changed = changed.union(self._add_credits(version, bureau.select(APPLICANT, CREDIT)).select(CREDIT))
         if balance is not None:
-            groups = balance_groups(balance).withColumn(BATCH, F.lit(batch_id))
-            self._write_partition(groups, self.months_path, BATCH)
-            touched.append(balance.select(CREDIT))
-        if touched:
-            self._refresh(touched)
-        self._mark(batch_id)
+            changed = changed.union(self._add_months(version, balance_groups(balance)).select(CREDIT))
+        self._refresh(version, changed.distinct())
+        version["batches"][source] = batch_id
+        version["number"] += 1
+        self._publish(version)
         return True
 
-    def _refresh(self, touched: list[DataFrame]) -> None:
-        touched_credits = touched[0]
-        for t in touched[1:]:
-            touched_credits = touched_credits.unionByName(t)
-        touched_credits = touched_credits.distinct()
-        all_credits = self.credits()
-        affected = all_credits.join(touched_credits, CREDIT, "left_semi").select(APPLICANT).distinct()
-        stored = self.spark.read.parquet(self.features_path)
-        affected_stored = stored.join(affected, APPLICANT, "left_semi").select(APPLICANT, BUCKET)
-        # Bucket numbers are bounded by the bucket count, so collecting them is safe.
-        buckets = [r[0] for r in affected_stored.select(BUCKET).distinct().collect()]
+    def _received(self, rows: DataFrame) -> DataFrame:
+        """The rows of a batch, written once so that its input is read once."""
+        folder = f"{self.root}/received/{uuid.uuid4().hex}"
+        rows.write.parquet(folder)
+        return self.spark.read.schema(rows.schema).parquet(folder)
+
+    def _add_credits(self, version: dict, rows: DataFrame) -> DataFrame:
+        rows = self._received(rows)
+        for table, column in (("credits", APPLICANT), ("owners", CREDIT)):
+            stored = self._read(version, table, _CREDITS, self._touched(rows, column))
+            self._write(version, table, stored.unionByName(rows), column)
+        return rows
+
+    def _add_months(self, version: dict, groups: DataFrame) -> DataFrame:
+        groups = self._received(groups)
+        stored = self._read(version, "months", _MONTHS, self._touched(groups, CREDIT))
+        counts = [F.sum(n).alias(n) for n in ("n_rows", "n_unknown")]
+        self._write(version, "months", stored.unionByName(groups).groupBy(CREDIT, MONTH, LEVEL).agg(*counts), CREDIT)
+        return groups
+
+    def _refresh(self, version: dict, changed: DataFrame) -> None:
+        """Recompute the applicants of the table who own a changed credit."""
+        owners = self._read(version, "owners", _CREDITS, self._touched(changed, CREDIT))
+        affected = self._received(owners.join(changed, CREDIT, "left_semi").select(APPLICANT).distinct())
+        buckets = [b for b in self._touched(affected, APPLICANT) if b in version["tables"]["features"]]
         if not buckets:
             return
-        owners = all_credits.join(affected_stored.select(APPLICANT), APPLICANT, "left_semi")
-        groups = self.month_groups().join(owners.select(CREDIT).distinct(), CREDIT, "left_semi")
-        recomputed = self.builder(owners, groups)
-        in_buckets = stored.where(F.col(BUCKET).isin(buckets))
-        kept = in_buckets.join(affected_stored.select(APPLICANT), APPLICANT, "left_anti")
-        updated = affected_stored.join(recomputed, APPLICANT, "left").select(*stored.columns)
-        staged_path = fresh_folder(self.spark, "feature-store-stage")
-        kept.select(*stored.columns).unionByName(updated).write.mode("overwrite").parquet(staged_path)
-        staged = self.spark.read.parquet(staged_path)
-        self._write_partition(staged, self.features_path, BUCKET)
+        credits = self._read(version, "credits", _CREDITS, buckets).join(affected, APPLICANT, "left_semi")
+        months = self._read(version, "months", _MONTHS, self._touched(credits, CREDIT))
+        features = self.builder(credits, months.join(credits.select(CREDIT), CREDIT, "left_semi"))
+        stored = self._read(version, "features", buckets=buckets)
+        kept = stored.join(affected, APPLICANT, "left_anti")
+        updated = stored.select(APPLICANT).join(features, APPLICANT)
+        self._write(version, "features", kept.unionByName(updated.select(*stored.columns)), APPLICANT)

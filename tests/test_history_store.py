@@ -1,4 +1,6 @@
-"""The stored history table: batches without rows, replays and stopped first writes."""
+"""The stored history table: batches without rows, replays, and writes that stop on the way."""
+
+import pytest
 
 from riskloom.plans.history import run_history_features, standard_features_from_groups
 from riskloom.plans.incremental import HistoryFeatureStore
@@ -21,6 +23,30 @@ def test_batches_without_rows_and_stopped_first_write(spark, tmp_path):
     assert {r.SK_ID_CURR: r[SUM] for r in store.table().collect()} == {1: 3, 2: 0}
 
 
+def test_stopped_batch_leaves_the_table_and_can_be_replayed(spark, tmp_path, monkeypatch):
+    bureau = spark.createDataFrame([(n, 10 * n) for n in range(1, 9)], "SK_ID_CURR long, SK_ID_BUREAU long")
+    months = spark.createDataFrame([(10, -1, "2"), (20, -1, "3")], "SK_ID_BUREAU long, MONTHS_BALANCE int, STATUS string")
+    store = HistoryFeatureStore(spark, str(tmp_path), standard_features_from_groups, buckets=4)
+    store.initialize(bureau, bureau)
+    assert store.apply(0, balance=months)
+    before = store._version()
+
+    def stop(*args):
+        raise InterruptedError
+
+    for step in ("_add_months", "_refresh", "_publish"):
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(store, step, stop)
+            store.apply(1, balance=months.limit(1))
+        assert store._version() == before
+    assert store.apply(1, balance=months.limit(1))
+    assert {r.SK_ID_CURR: r[SUM] for r in store.table().collect() if r[SUM]} == {1: 4, 2: 3}
+    changed = {b for b, path in store._version()["tables"]["features"].items() if before["tables"]["features"][b] != path}
+    assert len(changed) == 1
+    # Another source numbers its batches from the start.
+    assert store.apply(0, balance=months.limit(1), source="other")
+
+
 def test_history_job_replaces_earlier_output(spark, data_root, tmp_path):
     folder, output = f"{data_root}/sf0.001", str(tmp_path / "history")
     first = run_history_features(spark, folder, output).count()
