@@ -34,7 +34,7 @@ _DIGIT = re.compile("[0-9]")
 _IP = re.compile(r"(?<![0-9])([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_SECRET = re.compile(r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{20,200}+(?![A-Za-z0-9_-])")
+_SECRET = re.compile(r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{20,}+(?![A-Za-z0-9_-])")
 _ACCOUNT = re.compile(r"(?<![A-Za-z0-9.+-])[0-9]{9,20}+(?![A-Za-z0-9-])")
 _LOCAL_PHONE = re.compile(r"(?<![0-9+] )(?<![0-9.+-])\(?[0-9]{3,4}\)?[ -][0-9]{3}[ -]?[0-9]{4}(?![0-9-])")
 _LOOSE = (("secret", _SECRET), ("account", _ACCOUNT), ("local_phone", _LOCAL_PHONE))

@@ -17,6 +17,7 @@ from tokenizers import Tokenizer
 
 from riskloom.llm import queries
 from riskloom.llm.byte_bpe import SPLIT_PATTERN, ByteVocabulary, encode_documents
+from riskloom.llm.personal_data import find_personal_data, learn_span_model, redacted
 from riskloom.llm.shingle_join import link_similar
 from riskloom.llm.token_counts import TokenCounter
 
@@ -262,6 +263,17 @@ def test_personal_data(spark, folder, texts):
     assert "secret" in found[17].spans
 
 
+@pytest.mark.parametrize("length", [200, 201, 5000])
+def test_secrets_of_any_length(spark, length):
+    # An access token made up for the test.
+    secret = ("0123456789abcdefGHIJ_-" * length)[:length]
+    docs = spark.createDataFrame([(0, f'token = "{secret}" and more')], "doc_id long, text string")
+    model = learn_span_model(docs)
+    spans = find_personal_data(docs, model).first().spans
+    assert [(s.kind, s.start, s.end) for s in spans] == [("secret", 9, 9 + length)]
+    assert docs.select(redacted(F.col("text"), model)).first()[0] == 'token = "<SECRET>" and more'
+
+
 def _components(texts: dict[int, str | None], width: int, threshold: Fraction) -> dict[int, tuple[int, int]]:
     sets = {}
     for i, t in texts.items():
