@@ -4,7 +4,8 @@ Word k-grams of a document are joined to the positions of the same k-grams in
 license templates.  A copy of a template lies on one diagonal: the distance
 between the two positions is the same all along.  Votes are counted by diagonal,
 neighbouring diagonals are merged, as an inserted or lost word moves the rest of
-a copy to the next one, and the merged spans are checked word by word.
+a copy to the next one.  Votes only propose near copies: the words that stand
+where the template would lie decide.
 
 Templates are a fixed table and are broadcast.  K-grams found in no template are
 dropped before the join.
@@ -126,6 +127,8 @@ def scan_licenses(
     )
     marked = scans.where(F.size("hits") > 0)
 
+    exact = F.array(*[F.lit(t.exact) for t in templates])
+    label = F.array(*[F.lit(t.label) for t in templates])
     positions = spark.createDataFrame(rows, "gram long, k int, template int, place int, length int")
     votes = (
         marked.select("key", F.explode("hits").alias("hit"))
@@ -135,11 +138,10 @@ def scan_licenses(
         .distinct()
         .groupBy("key", "template", "length", "k", "diagonal")
         .agg(F.count("*").alias("votes"), F.min("at").alias("first"), F.max("at").alias("last"))
+        .where(~F.get(exact, F.col("template")) | (F.col("votes") == F.col("length") - F.col("k") + 1))
     )
 
     # A diagonal starts a new span unless the one before it is near; exact wording never merges.
-    exact = F.array(*[F.lit(t.exact) for t in templates])
-    label = F.array(*[F.lit(t.label) for t in templates])
     in_text = Window.partitionBy("key", "template").orderBy("diagonal")
     step = F.col("diagonal") - F.lag("diagonal").over(in_text)
     begins = F.coalesce((step > MOST_SHIFT) | F.get(exact, F.col("template")), F.lit(True))
@@ -147,12 +149,15 @@ def scan_licenses(
         votes.withColumn("begins", begins.cast("int"))
         .withColumn("span", F.sum("begins").over(in_text))
         .groupBy("key", "template", "length", "k", "span")
-        .agg(F.sum("votes").alias("votes"), F.min("first").alias("first"), F.max("last").alias("last"))
-        .withColumn("last", F.col("last") + F.col("k") - 1)
-        .where(F.col("votes") >= LEAST_COVERAGE * (F.col("length") - F.col("k") + 1) - (MOST_SHIFT - 1) * (~F.get(exact, F.col("template"))).cast("int"))
+        .agg(
+            F.min("first").alias("first"),
+            (F.max("last") + F.col("k") - 1).alias("last"),
+            F.greatest(F.min("diagonal"), F.lit(0)).alias("begin"),
+            (F.max("diagonal") + F.col("length")).alias("end"),
+        )
     )
 
-    # Check the words themselves: those of the template that stand in the span, by all that should.
+    # Check the words themselves: those of the template that stand where it would lie, by all that should.
     template_words = find_words(pa.array([t.wording for t in templates], pa.string()), NOT_ALPHANUMERIC)
     wording = F.array(
         *[
@@ -161,7 +166,7 @@ def scan_licenses(
         ]
     )
     own = F.get(wording, F.col("template"))
-    inside = F.slice(F.col("words"), F.col("first") + 1, F.col("last") - F.col("first") + 1)
+    inside = F.slice(F.col("words"), F.col("begin") + 1, F.col("end") - F.col("begin"))
     coverage = F.size(F.array_intersect(inside, own)) / F.size(own)
     checked = (
         spans.join(marked.select("key", "words").dropDuplicates(["key"]), "key")

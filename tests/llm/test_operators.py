@@ -17,6 +17,7 @@ from tokenizers import Tokenizer
 
 from riskloom.llm import queries
 from riskloom.llm.byte_bpe import SPLIT_PATTERN, ByteVocabulary, encode_documents
+from riskloom.llm.license_scan import scan_licenses
 from riskloom.llm.personal_data import find_personal_data, learn_span_model, redacted
 from riskloom.llm.shingle_join import link_similar
 from riskloom.llm.token_counts import TokenCounter
@@ -164,6 +165,21 @@ def test_license_places(spark, folder, texts):
     assert "apache-2.0" in found[19].labels and "cc-by-nc" in found[18].labels
 
 
+def test_license_notices_with_changed_words(spark):
+    notices = {
+        "mit": [
+            "Permission is hereby given, free of charge, to any individual obtaining a copy of this software",
+            "Permission is herewith granted, free of charge, to any individual obtaining a copy of this software",
+        ],
+        "bsd": ["Redistribution and usage in source and binary forms, with or without changes are permitted"],
+        "": ["Permission is now given at no cost to any individual obtaining a copy of this program", "a copy of this software"],
+    }
+    rows = [(label, f"{lead}{text}{lead}") for label, texts in notices.items() for text in texts for lead in ("", " some words ")]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    found = {r.doc_id: {s.label for s in r.spans or []} for r in scan_licenses(docs).collect()}
+    assert found == {i: {label} - {""} for i, (label, _) in enumerate(rows)}
+
+
 def test_url_rules(spark, tmp_path):
     urls = {
         "http://A.Net/x": ("a.net", "/x", "net/", "block"),
