@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.byte_bpe import ByteVocabulary, encode_documents
-from riskloom.llm.language_id import UNKNOWN, language_of, learn_languages
+from riskloom.llm.language_id import UNKNOWN, has_letter, language_of, learn_languages
 from riskloom.llm.mixing import mix_sources
 from riskloom.llm.personal_data import learn_span_model, redacted
 from riskloom.llm.queries import MIX_SHARE, MIX_WEIGHTS, tokenizer_file, word_count
@@ -25,9 +25,9 @@ from riskloom.sources.workspace import fresh_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language, and fill in missing languages."""
-    found = language_of(F.col("text"), learn_languages(docs))["lang_pred"]
-    return docs.withColumn("lang", F.when(found != UNKNOWN, F.coalesce("lang", found))).where("lang is not null")
+    """Drop documents without a letter, and fill in missing languages where any could be learned."""
+    found = F.nullif(language_of(F.col("text"), learn_languages(docs))["lang_pred"], F.lit(UNKNOWN))
+    return docs.where(has_letter("text")).withColumn("lang", F.coalesce("lang", found))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -103,6 +103,12 @@ def _features(texts: pa.Array) -> pa.Array:
     return pa.array([features(t) for t in texts.to_pylist()], type=pa.list_(pa.float32()))
 
 
+@F.arrow_udf(T.BooleanType())
+def has_letter(texts: pa.Array) -> pa.Array:
+    """Whether a text has a letter of any script; false for a missing text."""
+    return pa.array([bool(t and _LETTER.search(t)) for t in texts.to_pylist()], pa.bool_())
+
+
 def learn_languages(
     labelled: DataFrame,
     id_column: str = "doc_id",

@@ -362,3 +362,11 @@ def test_pipeline_stages(spark, folder):
         docs = docs.checkpoint()
     assert 0 not in kept and not {8, 9} & kept and docs.where(F.col("text").contains("@mail")).count() == 0
     assert {r.doc_id for r in corpus_pipeline.run(spark, folder).collect()} == kept
+
+
+def test_unlabelled_documents_stay(spark):
+    import corpus_pipeline
+
+    rows = [(0, "plain words", None), (1, "漢字", None), (2, None, None), (3, "12 ...", None), (4, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(corpus_pipeline.keep_known_languages(spark, docs, "").collect()) == rows[:2]
