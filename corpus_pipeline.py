@@ -23,11 +23,16 @@ from riskloom.llm.queries import MIX_SHARE, MIX_WEIGHTS, tokenizer_file, word_co
 from riskloom.llm.shingle_join import link_similar
 from riskloom.sources.workspace import fresh_folder
 
+#: Score from which a predicted language counts more than the given one.
+CLEAR_SCORE = 0.95
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter, and fill in missing languages where any could be learned."""
-    found = F.nullif(language_of(F.col("text"), learn_languages(docs))["lang_pred"], F.lit(UNKNOWN))
-    return docs.where(has_letter("text")).withColumn("lang", F.coalesce("lang", found))
+    """Drop documents without a letter; correct languages where the text is clear, and fill in missing ones."""
+    found = language_of(F.col("text"), learn_languages(docs))
+    language = F.nullif(found["lang_pred"], F.lit(UNKNOWN))
+    clear = F.when(found["score"] >= CLEAR_SCORE, language)
+    return docs.where(has_letter("text")).withColumn("lang", F.coalesce(clear, "lang", language))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -370,3 +370,20 @@ def test_unlabelled_documents_stay(spark):
     rows = [(0, "plain words", None), (1, "漢字", None), (2, None, None), (3, "12 ...", None), (4, "", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert sorted(corpus_pipeline.keep_known_languages(spark, docs, "").collect()) == rows[:2]
+
+
+def test_clear_texts_correct_their_language(spark):
+    import corpus_pipeline
+
+    # Invented texts; every twentieth French one is labelled English.
+    stems = {"en": "the thing and ing er on", "fr": "le eau ment que oi ière"}
+    rows = []
+    for i in range(400):
+        lang = ["en", "fr"][i % 2]
+        words = stems[lang].split()
+        text = " ".join(words[(i * k + k * k) % 6] + words[(i + k) % 6] for k in range(30))
+        rows.append((i, text, "en" if i % 40 == 1 else lang))
+    rows.append((400, "zzz", "pl"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r.doc_id: r.lang for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()}
+    assert found == {i: ["en", "fr"][i % 2] for i in range(400)} | {400: "pl"}
