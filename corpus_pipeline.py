@@ -4,8 +4,7 @@ Each stage takes the documents that the one before it kept, and all but the last
 return the columns of ``documents``.  Stages are written to shared storage and
 read again, so a lost executor costs only work of the current stage.
 
-Documents are told apart by ``doc_id``; rows without one do not get past the
-second stage.
+Rows whose ``doc_id`` is missing or used twice are documents like all others.
 """
 
 from __future__ import annotations
@@ -29,16 +28,22 @@ CLEAR_SCORE = 0.95
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter; correct languages where the text is clear, and fill in missing ones."""
-    found = language_of(F.col("text"), learn_languages(docs))
+    model = learn_languages(docs.withColumn("row_key", F.xxhash64("doc_id", "text")), "row_key")
+    found = language_of(F.col("text"), model)
     language = F.nullif(found["lang_pred"], F.lit(UNKNOWN))
     clear = F.when(found["score"] >= CLEAR_SCORE, language)
     return docs.where(has_letter("text")).withColumn("lang", F.coalesce(clear, "lang", language))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    kept = link_similar(docs, width=5, threshold=Fraction(4, 5)).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """Keep the document with the smallest id of each group of near copies; a missing id counts as the largest."""
+    folder = fresh_folder(spark, "corpus-rows")
+    docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    groups = link_similar(rows, width=5, threshold=Fraction(4, 5), id_column="row_key").select("row_key", "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"]
+    kept = rows.select("row_key", "doc_id").join(groups, "row_key").groupBy("component_id").agg(first.alias("row_key"))
+    return rows.join(kept, "row_key", "left_semi").select(*docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,10 +53,15 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take every document as often as the mix of sources asks for."""
-    mixed = mix_sources(docs, word_count(), MIX_WEIGHTS, MIX_SHARE).where("copies > 0").select("doc_id", "copies")
+    """Take every document as often as the mix of sources asks for.
+
+    Rows alike in id, source and text are taken as one, as often as all of them together.
+    """
+    rows = docs.withColumn("row_key", F.struct("doc_id", "source", F.sha2("text", 256)))
+    mixed = mix_sources(rows, word_count(), MIX_WEIGHTS, MIX_SHARE, id_column="row_key").where("copies > 0")
+    times = mixed.groupBy("row_key").agg(F.sum("copies").cast("int").alias("copies"))
     copies = F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")
-    return docs.join(mixed, "doc_id").select(*docs.columns, copies).drop("copy")
+    return rows.dropDuplicates(["row_key"]).join(times, "row_key").select(*docs.columns, copies).drop("copy")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

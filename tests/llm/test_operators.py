@@ -387,3 +387,21 @@ def test_clear_texts_correct_their_language(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     found = {r.doc_id: r.lang for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()}
     assert found == {i: ["en", "fr"][i % 2] for i in range(400)} | {400: "pl"}
+
+
+def test_documents_without_an_id_of_their_own(spark):
+    import corpus_pipeline
+
+    # Invented documents: two without id, two with the same id, a copy without id, and two alike once their mail is hidden.
+    texts = [(None, _prose(40, 3)), (None, _prose(40, 7)), (5, _prose(40, 9)), (5, _prose(40, 11)), (6, _prose(40, 2))]
+    mails = [(None, "write a@b.example.com"), (None, "write c@d.example.com")]
+    rows = [(i, t, "en", "s", None, "x", 1, None) for i, t in [(None, texts[4][1]), *texts, *mails]]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    for _, stage in corpus_pipeline.STAGES[:2]:
+        docs = stage(spark, docs, "")
+    assert Counter((r.doc_id, r.text) for r in docs.collect()) == Counter(texts + mails)
+    hidden = corpus_pipeline.hide_personal_data(spark, docs, "").checkpoint()
+    mixed = Counter((r.doc_id, r.text) for r in corpus_pipeline.mix_by_source(spark, hidden, "").collect())
+    words = sum(n * len(text.split()) for (_, text), n in mixed.items())
+    assert set(mixed) <= {(r.doc_id, r.text) for r in hidden.collect()}
+    assert abs(words - 1.5 * 204) <= 20 and all(n <= 2 for (_, text), n in mixed.items() if len(text) > 30)
