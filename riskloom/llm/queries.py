@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.byte_bpe import ByteVocabulary, decoded_bytes, encode_documents
+from riskloom.llm.decontamination import find_contamination
 from riskloom.llm.language_id import identify_languages, learn_languages
 from riskloom.llm.license_scan import scan_licenses
 from riskloom.llm.mixing import mix_sources
@@ -131,3 +132,16 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Group documents whose three-word shingles agree to nine tenths."""
     return link_similar(_documents(spark, folder), width=3, threshold=Fraction(9, 10))
+
+
+def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Find passages of the benchmark in every document, with a digest of the items found."""
+    found = find_contamination(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
