@@ -12,6 +12,7 @@ from riskloom.llm.byte_bpe import ByteVocabulary, decoded_bytes, encode_document
 from riskloom.llm.decontamination import find_contamination
 from riskloom.llm.language_id import identify_languages, learn_languages
 from riskloom.llm.license_scan import scan_licenses
+from riskloom.llm.manifest import verify_rows, write_manifest
 from riskloom.llm.mixing import mix_sources
 from riskloom.llm.personal_data import STRICT_KINDS, find_personal_data, learn_span_model
 from riskloom.llm.quality_rules import judge_quality
@@ -19,6 +20,7 @@ from riskloom.llm.ranked_search import search
 from riskloom.llm.shingle_join import link_similar
 from riskloom.llm.token_counts import count_tokens
 from riskloom.llm.url_filter import UrlRule, filter_urls
+from riskloom.sources.workspace import fresh_folder
 
 URL_RULES = (
     UrlRule("block", "net", "/"),
@@ -145,3 +147,19 @@ def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def verified_delivery(sent: DataFrame, received: DataFrame) -> DataFrame:
+    """Hold received documents against a manifest of those sent, with a digest of each proof."""
+    folder = fresh_folder(sent.sparkSession, "manifest")
+    write_manifest(sent, folder)
+    siblings = F.transform("proof", lambda step: F.lower(F.hex(F.concat(step["before"], step["after"]))))
+    return verify_rows(received, folder).select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"),
+        "folded_root",
+        "verified",
+    )
