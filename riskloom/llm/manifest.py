@@ -206,9 +206,7 @@ def read_proofs(spark: SparkSession, folder: str) -> DataFrame:
     """
     top = spark.read.parquet(f"{folder}/groups").where("n = 1").select("digest").first()
     root = F.lit(top["digest"].hex() if top else None).cast("string")
-    start = spark.range(1).select(
-        F.lit("").alias("tree"), F.lit(None).cast("binary").alias("top"), F.array().cast(_STEPS).alias("way")
-    )
+    start = spark.createDataFrame([("", None, [])], f"tree string, top binary, way {_STEPS}")
     groups = _ways_down(spark, f"{folder}/groups", start)
     ways = _ways_down(spark, f"{folder}/rows", groups.select(F.col("name").alias("tree"), F.col("digest").alias("top"), "way"))
     return ways.select(

@@ -20,6 +20,7 @@ from riskloom.llm.ranked_search import search
 from riskloom.llm.shingle_join import link_similar
 from riskloom.llm.token_counts import count_tokens
 from riskloom.llm.url_filter import UrlRule, filter_urls
+from riskloom.llm.whitening import whiten
 from riskloom.sources.workspace import fresh_folder
 
 URL_RULES = (
@@ -163,3 +164,8 @@ def verified_delivery(sent: DataFrame, received: DataFrame) -> DataFrame:
         "folded_root",
         "verified",
     )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The coordinates of every embedding along the 32 main components, scaled to a variance of 1."""
+    return whiten(spark.read.parquet(f"{folder}/embeddings.parquet"))
