@@ -103,12 +103,6 @@ def _features(texts: pa.Array) -> pa.Array:
     return pa.array([features(t) for t in texts.to_pylist()], type=pa.list_(pa.float32()))
 
 
-@F.arrow_udf(T.BooleanType())
-def has_letter(texts: pa.Array) -> pa.Array:
-    """Whether a text has a letter of any script; false for a missing text."""
-    return pa.array([bool(t and _LETTER.search(t)) for t in texts.to_pylist()], pa.bool_())
-
-
 def learn_languages(
     labelled: DataFrame,
     id_column: str = "doc_id",
@@ -132,7 +126,8 @@ def learn_languages(
         F.col("lang"),
     )
     drawn = F.pmod("draw", F.lit(1 << 20)) < share * (1 << 20)
-    rows = known.where(drawn).select("lang", _features("text").alias("x")).dropna().toArrow()
+    rows = known.where(drawn).select("lang", _features("text").alias("x")).toArrow()
+    rows = rows.filter(rows["x"].is_valid())
     if not rows.num_rows:
         return LanguageModel()
     x = np.asarray(rows["x"].combine_chunks().flatten(), dtype=np.float32).reshape(-1, DIMENSIONS)
@@ -152,17 +147,17 @@ def learn_languages(
 
 
 def language_of(text: Column, model: LanguageModel) -> Column:
-    """Struct of the predicted ``lang_pred`` and its ``score`` from 0 to 1."""
+    """Struct of the predicted ``lang_pred``, its ``score`` from 0 to 1, and ``has_letter``."""
 
-    @F.arrow_udf("struct<lang_pred: string, score: double>")
+    @F.arrow_udf("struct<lang_pred: string, score: double, has_letter: boolean>")
     def predicted(texts: pa.Array) -> pa.Array:
-        found = [model.predict(t) for t in texts.to_pylist()]
-        return pa.StructArray.from_arrays(
-            [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())],
-            names=["lang_pred", "score"],
-        )
+        found = [(*model.predict(t), bool(t and _LETTER.search(t))) for t in texts.to_pylist()]
+        kinds = {"lang_pred": pa.string(), "score": pa.float64(), "has_letter": pa.bool_()}
+        columns = [pa.array([f[i] for f in found], kind) for i, kind in enumerate(kinds.values())]
+        return pa.StructArray.from_arrays(columns, names=list(kinds))
 
-    return predicted(text)
+    # Said to be random so that a filter on the result does not make Spark run it twice.
+    return predicted.asNondeterministic()(text)
 
 
 def identify_languages(

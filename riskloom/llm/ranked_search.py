@@ -45,8 +45,7 @@ _TERMS = T.StructType(
 )
 
 
-@F.arrow_udf(_TERMS)
-def _terms(texts: pa.Array) -> pa.Array:
+def _terms_of(texts: pa.Array) -> pa.Array:
     words = find_words(texts, WHITE_SPACE)
     found = [np.unique(words.hashes[a:b].view(np.int64), return_counts=True) for a, b in zip(words.offsets, words.offsets[1:])]
     columns = [
@@ -57,6 +56,11 @@ def _terms(texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(columns, names=["length", "terms", "counts"])
 
 
+@F.arrow_udf(_TERMS)
+def _terms(texts: pa.Array) -> pa.Array:
+    return pa.concat_arrays([_terms_of(texts.slice(at, 500)) for at in range(0, max(len(texts), 1), 500)])
+
+
 def _spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The numbers of all ranges, one range after the other."""
     ends = np.cumsum(lengths)

@@ -309,8 +309,9 @@ def link_similar(
         return (
             members.join(blocks, "root")
             .select("node", "root", "n", column, block.alias("block"), other.alias("other"))
-            .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-            .drop("other")
+            # One column, so that the pairs of a group are dealt to all tasks and not by group.
+            .withColumn("pair", F.struct("root", F.least("block", "other"), F.greatest("block", "other")))
+            .drop("root", "other")
         )
 
     def sketched(table: pa.Table) -> pa.Table:
@@ -322,7 +323,7 @@ def link_similar(
 
     near = connected_components(
         in_blocks(candidates, "set_number", SKETCHED_SHINGLES, "sketch")
-        .groupBy("root", "low", "high")
+        .groupBy("pair")
         .applyInArrow(sketched, "a long, b long")
     )
     tasks = in_blocks(near, "head", BLOCK_SHINGLES, "set_key").drop("n")
@@ -346,7 +347,7 @@ def link_similar(
 
     links = (
         tasks.join(texts.withColumnRenamed("id", "node"), "node")
-        .groupBy("root", "low", "high")
+        .groupBy("pair")
         .applyInArrow(verified, "a long, b long")
     )
     linked = connected_components(links)
