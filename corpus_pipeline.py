@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.byte_bpe import ByteVocabulary, encode_documents
-from riskloom.llm.language_id import UNKNOWN, has_letter, language_of, learn_languages
+from riskloom.llm.language_id import UNKNOWN, language_of, learn_languages
 from riskloom.llm.mixing import mix_sources
 from riskloom.llm.personal_data import learn_span_model, redacted
 from riskloom.llm.queries import MIX_SHARE, MIX_WEIGHTS, tokenizer_file, word_count
@@ -29,10 +29,11 @@ CLEAR_SCORE = 0.95
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter; correct languages where the text is clear, and fill in missing ones."""
     model = learn_languages(docs.withColumn("row_key", F.xxhash64("doc_id", "text")), "row_key")
-    found = language_of(F.col("text"), model)
-    language = F.nullif(found["lang_pred"], F.lit(UNKNOWN))
-    clear = F.when(found["score"] >= CLEAR_SCORE, language)
-    return docs.where(has_letter("text")).withColumn("lang", F.coalesce(clear, "lang", language))
+    found = docs.select(F.struct("*").alias("row"), language_of(F.col("text"), model).alias("found")).where("found.has_letter")
+    language = F.nullif("found.lang_pred", F.lit(UNKNOWN))
+    clear = F.when(F.col("found.score") >= CLEAR_SCORE, language)
+    kept = [F.coalesce(clear, "row.lang", language).alias(c) if c == "lang" else F.col("row")[c].alias(c) for c in docs.columns]
+    return found.select(*kept)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
