@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from riskloom.operators.applications import APPLICANT
 from riskloom.plans.application import application_features
 from riskloom.plans.history import history_features
-from riskloom.sources.csv import read_csv_declared, write_csv
+from riskloom.sources.csv import read_csv_columns, read_csv_declared, write_csv
 from riskloom.sources.tables import CreditTables
 from riskloom.sources.workspace import fresh_folder
 
@@ -33,11 +34,8 @@ def _write(df: DataFrame, path: str, fmt: str) -> None:
 
 
 def _read(spark: SparkSession, path: str, fmt: str, like: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    if fmt == "csv":
-        rows, _ = read_csv_declared(spark, path, like.schema)
-    else:
-        rows = spark.read.schema(like.schema).parquet(path)
-    return rows.select(*columns) if columns else rows
+    wanted = T.StructType([f for f in like.schema.fields if columns is None or f.name in columns])
+    return read_csv_columns(spark, path, wanted) if fmt == "csv" else spark.read.schema(wanted).parquet(path)
 
 
 def run_feature_jobs(spark: SparkSession, input_folder: str, output_folder: str, fmt: str = "parquet") -> dict[str, str]:
@@ -56,10 +54,6 @@ def run_feature_jobs(spark: SparkSession, input_folder: str, output_folder: str,
     return {APPLICATION_TABLE: app_path, HISTORY_TABLE: hist_path}
 
 
-def read_written(spark: SparkSession, path: str, like: DataFrame, fmt: str = "parquet") -> DataFrame:
-    return _read(spark, path, fmt, like)
-
-
 def table_shapes(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per table: name, row count and column count (one aggregation each)."""
     rows = None
