@@ -12,6 +12,7 @@ size-checked tables (see :mod:`riskloom.operators.peers`).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +40,7 @@ from riskloom.operators.peers import (
     peer_deviations,
     peer_statistics,
 )
+from riskloom.operators.ranks import medians
 from riskloom.plans.recipes import (
     DIFFERENCE_FEATURES,
     EXTERNAL_SOURCE_WEIGHTS,
@@ -148,38 +150,42 @@ def peer_stats_long(population: DataFrame, recipes: Sequence[PeerRecipe] = PEER_
                            F.col("f.value").alias("value"))
 
 
-def peer_value_distribution(population: DataFrame, recipes: Sequence[PeerRecipe] = PEER_RECIPES,
-                            approximate: bool = False, accuracy: int = 10_000) -> DataFrame:
-    """Per (key set, value column, group): count, minimum and median of the non-null values.
-
-    ``approximate`` uses a mergeable quantile sketch for the median instead of
-    the exact percentile, for populations too large to hold per group.
+def _peer_values(population: DataFrame, recipes: Sequence[PeerRecipe]) -> DataFrame:
+    """Every value that a recipe summarises, with the row's peer group: ``key_set``, the key columns, ``value_column``, ``value``."""
+    wanted = [
+        F.when(
+            reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in r.keys]),
+            F.struct(
+                F.lit(r.key_set).alias("key_set"),
+                *[(F.col(k) if k in r.keys else F.lit(None).cast(population.schema[k].dataType)).alias(k) for k in PEER_KEY_COLUMNS],
+                F.lit(c).alias("value_column"),
+                F.col(c).cast("double").alias("value"),
+            ),
+        )
+        for r in recipes
+        for c in r.value_columns()
+    ]
+    return population.select(F.explode(F.array_compact(F.array(*wanted))).alias("x")).select("x.*")
+
+
+def peer_value_distribution(population: DataFrame, recipes: Sequence[PeerRecipe] = PEER_RECIPES) -> DataFrame:
+    """Per (key set, value column, group): count, minimum and exact median of the non-null values.
+
+    Equal values are counted before anything is shuffled, and the middle ones are
+    found by rank, so a large group is spread over many tasks.
     """
-    value_columns = list(dict.fromkeys(c for r in recipes for c in r.value_columns()))
-    extra = []
-    for c in value_columns:
-        extra.append((f"n__{c}", F.count(c)))
-        extra.append((f"lo__{c}", F.min(c).cast("double")))
-        if approximate:
-            extra.append((f"md__{c}", F.percentile_approx(F.col(c).cast("double"), 0.5, accuracy)))
-        else:
-            extra.append((f"md__{c}", F.median(c).cast("double")))
-    base = [PeerRecipe(r.keys, ()) for r in recipes]
-    stats = peer_statistics(population, base, extra)
-    items = []
-    for r in recipes:
-        for c in r.value_columns():
-            items.append(
-                F.when(F.col("key_set") == r.key_set,
-                       F.array(F.struct(F.lit(c).alias("value_column"), F.col(f"n__{c}").alias("n_values"),
-                                        F.col(f"lo__{c}").alias("min_value"),
-                                        F.col(f"md__{c}").alias("median_value"))))
-            )
-    empty = "array<struct<value_column:string,n_values:bigint,min_value:double,median_value:double>>"
-    per_row = F.flatten(F.array(*[F.coalesce(e, F.array().cast(empty)) for e in items]))
-    exploded = stats.select("key_set", *PEER_KEY_COLUMNS, F.explode(per_row).alias("v"))
-    return exploded.select("key_set", *PEER_KEY_COLUMNS, "v.value_column", "v.n_values", "v.min_value",
-                           "v.median_value")
+    group = F.struct("key_set", *PEER_KEY_COLUMNS, "value_column").alias("peers")
+    counted = _peer_values(population, recipes).groupBy(group, "value").agg(F.count("value").alias("n"))
+    return medians(counted, ["peers"], "value", "n").select(
+        "peers.key_set", *[f"peers.{k}" for k in PEER_KEY_COLUMNS], "peers.value_column", "n_values", "min_value", "median_value"
+    )
+
+
+def approximate_peer_medians(population: DataFrame, recipes: Sequence[PeerRecipe] = PEER_RECIPES, accuracy: int = 10_000) -> DataFrame:
+    """Per (key set, value column, group): count and approximate median, from a sketch that merges before the shuffle."""
+    return _peer_values(population, recipes).groupBy("key_set", *PEER_KEY_COLUMNS, "value_column").agg(
+        F.count("value").alias("n_values"), F.percentile_approx("value", 0.5, accuracy).alias("approx_median")
+    )
 
 
 # ---------------------------------------------------------------------------
@@ -240,9 +246,7 @@ def run_peer_group_min_median(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_approx_peer_median(spark: SparkSession, folder: str) -> DataFrame:
-    dist = peer_value_distribution(clean_applications(*_splits(spark, folder)), approximate=True)
-    return dist.select("key_set", *PEER_KEY_COLUMNS, "value_column", "n_values",
-                       F.col("median_value").alias("approx_median"))
+    return approximate_peer_medians(clean_applications(*_splits(spark, folder)))
 
 
 def run_attach_peer_stats_to_new(spark: SparkSession, folder: str) -> DataFrame:
