@@ -1,36 +1,68 @@
 """Keeping a per-applicant history feature table current as input arrives in batches.
 
-Layout under ``root`` (plain Parquet folders on shared storage):
-
-``state/credits/batch_id=N``  bureau rows (SK_ID_CURR, SK_ID_BUREAU) of batch N
-``state/months/batch_id=N``   monthly rows of batch N, counted per (credit, month, level)
-``features/bucket=B``         the feature table, hash-bucketed by applicant
-``batches/N``                 marker written once batch N is fully applied
-
-Applying a batch writes its state partitions (replacing them, so a replay
-after a stop rewrites the same files), finds the applicants whose credits
-the batch touches, recomputes exactly those applicants from the summed state
-of all batches, and rewrites only the feature buckets that hold them, with
-Spark's dynamic partition overwrite.  Every statistic is a function of
-per-(credit, month, level) counts, which add up across batches, so the
-result equals a full recomputation over everything received so far.  A batch
-whose marker exists is skipped, so replays leave the table unchanged.
+Layout under ``root`` (plain files on shared storage):
+
+``state/credits/source=S/batch_id=N``  bureau rows (SK_ID_CURR, SK_ID_BUREAU) of a batch
+``state/months/source=S/batch_id=N``   its monthly rows, counted per (credit, month, level)
+``features/version=V/bucket=B``        the rows of applicants in bucket B, as of version V
+``versions/V.json``                    which version of each bucket is current, and which batches it holds
+
+Applying a batch writes its state, finds the applicants whose credits it touches,
+recomputes exactly those from the state of all batches, and writes the buckets that
+hold them as a new version.  Nothing that readers use is ever changed: the last step
+puts one small file in place, and with it the whole batch.  A batch stopped before
+that step has changed nothing, and applying it again replaces what it left behind.  A
+batch that was applied is skipped.
+
+Every statistic is a function of per-(credit, month, level) counts, which add up
+across batches, so the result equals a full recomputation over everything received so
+far.  Batches are numbered by source, so several streams can feed one table, one
+batch at a time.  Files of older versions stay until they are removed by hand.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from riskloom.operators.balance import APPLICANT, CREDIT, LEVEL, MONTH, balance_groups
-from riskloom.sources.workspace import fresh_folder
 
 FeatureBuilder = Callable[[DataFrame, DataFrame], DataFrame]
 
-BUCKET = "bucket"
-BATCH = "batch_id"
+BUCKET, SOURCE, BATCH = "bucket", "source", "batch_id"
+_INITIAL = "initial credits"
+_CREDITS = f"{APPLICANT} bigint, {CREDIT} bigint"
+_MONTHS = f"{CREDIT} bigint, {MONTH} int, {LEVEL} int, n_rows bigint, n_unknown bigint"
+
+
+class AppliedBatches:
+    """The batches of each source that a version holds: all below a number, and some above it."""
+
+    def __init__(self, below: dict[str, int], others: dict[str, list[int]]):
+        self.below, self.others = below, others
+
+    def __contains__(self, batch: tuple[str, int]) -> bool:
+        source, number = batch
+        return 0 <= number < self.below.get(source, 0) or number in self.others.get(source, [])
+
+    def plus(self, source: str, number: int) -> AppliedBatches:
+        others, below = {*self.others.get(source, []), number}, self.below.get(source, 0)
+        while below in others:
+            others.remove(below)
+            below += 1
+        return AppliedBatches({**self.below, source: below}, {**self.others, source: sorted(others)})
+
+    def condition(self) -> Column:
+        """Whether a row of the state belongs to one of the batches."""
+        held = F.lit(False)
+        for source, below in self.below.items():
+            numbers = F.col(BATCH).between(0, below - 1) | F.col(BATCH).isin(self.others[source])
+            held = held | ((F.col(SOURCE) == source) & numbers)
+        return held
 
 
 class HistoryFeatureStore:
@@ -47,117 +79,143 @@ class HistoryFeatureStore:
         self.builder = builder
         self.buckets = buckets
 
-    # paths -----------------------------------------------------------------
-    @property
-    def credits_path(self) -> str:
-        return f"{self.root}/state/credits"
-
-    @property
-    def months_path(self) -> str:
-        return f"{self.root}/state/months"
-
-    @property
-    def features_path(self) -> str:
-        return f"{self.root}/features"
-
-    def _marker(self, batch_id: int) -> str:
-        return f"{self.root}/batches/{batch_id}"
+    # versions --------------------------------------------------------------
+    def _files(self, path: str):
+        """A path and its file system."""
+        hadoop_path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return hadoop_path, hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
     def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hadoop_path)
-
-    def _mark(self, batch_id: int) -> None:
-        jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(self._marker(batch_id))
-        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        fs.create(hadoop_path, True).close()
-
-    def _bucket(self) -> F.Column:
+        hadoop_path, files = self._files(path)
+        return files.exists(hadoop_path)
+
+    def _current(self) -> dict | None:
+        """The newest version that was put in place, or None."""
+        folder, files = self._files(f"{self.root}/versions")
+        names = [one.getPath().getName() for one in files.listStatus(folder)] if files.exists(folder) else []
+        numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+        if not numbers:
+            return None
+        text = self.spark.read.text(f"{self.root}/versions/{max(numbers)}.json", wholetext=True).first()[0]
+        return json.loads(text) | {"number": max(numbers)}
+
+    def _publish(self, number: int, schema: str, buckets: dict[str, int], applied: AppliedBatches) -> None:
+        """Put a version in place by renaming its finished file."""
+        text = json.dumps({"schema": schema, "buckets": buckets, "below": applied.below, "others": applied.others})
+        draft, files = self._files(f"{self.root}/versions/{number}.draft")
+        out = files.create(draft, True)
+        out.write(bytearray(text.encode()))
+        out.close()
+        if not files.rename(draft, self._files(f"{self.root}/versions/{number}.json")[0]):
+            raise RuntimeError(f"version {number} was written by another run")
+
+    def _write_version(self, rows: DataFrame, number: int) -> dict[str, int]:
+        """Write rows by bucket; returns the buckets written."""
+        path = f"{self.root}/features/version={number}"
+        rows.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+        folder, files = self._files(path)
+        names = [one.getPath().getName() for one in files.listStatus(folder)]
+        return {name.removeprefix(f"{BUCKET}="): number for name in names if name.startswith(f"{BUCKET}=")}
+
+    def _stored(self, current: dict, buckets: list[str] | None = None) -> DataFrame:
+        """The current rows of some buckets, or of all."""
+        schema = T.StructType.fromJson(json.loads(current["schema"]))
+        paths = [
+            f"{self.root}/features/version={version}/{BUCKET}={bucket}"
+            for bucket, version in current["buckets"].items()
+            if buckets is None or bucket in buckets
+        ]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(F.col(APPLICANT)), F.lit(self.buckets)).cast("int")
 
     # state -----------------------------------------------------------------
-    def _write_partition(self, df: DataFrame, path: str, partition: str) -> None:
-        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
-
-    def credits(self) -> DataFrame:
-        if not self._exists(self.credits_path):
-            return self.spark.createDataFrame([], f"{APPLICANT} bigint, {CREDIT} bigint")
-        schema = f"{APPLICANT} bigint, {CREDIT} bigint, {BATCH} int"
-        return self.spark.read.schema(schema).parquet(self.credits_path).select(APPLICANT, CREDIT)
-
-    def month_groups(self) -> DataFrame:
-        schema = f"{CREDIT} bigint, {MONTH} int, {LEVEL} int, n_rows bigint, n_unknown bigint"
-        if not self._exists(self.months_path):
-            return self.spark.createDataFrame([], schema)
-        # With a schema, a folder that only empty batches were written to can be read.
-        stored = self.spark.read.schema(f"{schema}, {BATCH} int").parquet(self.months_path)
-        return stored.groupBy(CREDIT, MONTH, LEVEL).agg(
+    def _add_state(self, rows: DataFrame, kind: str, source: str, batch_id: int) -> None:
+        rows = rows.withColumns({SOURCE: F.lit(source), BATCH: F.lit(batch_id)})
+        # Only the batch's own folder is replaced, so applying it again adds nothing twice.
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(SOURCE, BATCH).parquet(
+            f"{self.root}/state/{kind}"
+        )
+
+    def _state(self, kind: str, fields: str, batches: AppliedBatches) -> DataFrame:
+        path = f"{self.root}/state/{kind}"
+        if not self._exists(path):
+            return self.spark.createDataFrame([], fields)
+        rows = self.spark.read.schema(f"{fields}, {SOURCE} string, {BATCH} int").parquet(path)
+        return rows.where(batches.condition()).drop(SOURCE, BATCH)
+
+    def _credits(self, batches: AppliedBatches) -> DataFrame:
+        return self._state("credits", _CREDITS, batches)
+
+    def _month_groups(self, batches: AppliedBatches) -> DataFrame:
+        return self._state("months", _MONTHS, batches).groupBy(CREDIT, MONTH, LEVEL).agg(
             F.sum("n_rows").alias("n_rows"), F.sum("n_unknown").alias("n_unknown")
         )
 
+    # operations --------------------------------------------------------------
     def table(self) -> DataFrame:
-        """The current feature table (without the bucket column)."""
-        return self.spark.read.parquet(self.features_path).drop(BUCKET)
+        """The current feature table."""
+        current = self._current()
+        if current is None:
+            raise ValueError(f"no feature table at {self.root}")
+        return self._stored(current)
 
-    # operations --------------------------------------------------------------
     def initialize(self, spine: DataFrame, bureau: DataFrame | None = None) -> None:
         """Create the table: one row per distinct spine applicant, features from ``bureau`` alone.
 
-        ``bureau`` (optional) is stored as static credit state, e.g. when only
-        monthly rows will arrive later.  Does nothing if the table was written
-        completely; a first write that was stopped is done again.
+        ``bureau`` (optional) is stored as credit state, e.g. when only monthly rows
+        will arrive later.  Does nothing if there is a table.
         """
-        if self._exists(f"{self.features_path}/_SUCCESS"):
+        if self._current() is not None:
             return
+        applied = AppliedBatches({}, {})
         if bureau is not None:
-            self._write_partition(bureau.select(APPLICANT, CREDIT).withColumn(BATCH, F.lit(-1)),
-                                  self.credits_path, BATCH)
-        ids = spine.select(APPLICANT).distinct()
-        features = self.builder(self.credits(), self.month_groups())
-        rows = ids.join(features, APPLICANT, "left").select(*features.columns).withColumn(BUCKET, self._bucket())
-        rows.write.mode("overwrite").partitionBy(BUCKET).parquet(self.features_path)
-
-    def apply(self, batch_id: int, bureau: DataFrame | None = None, balance: DataFrame | None = None) -> bool:
-        """Merge one batch; returns False if the batch was already applied."""
-        if self._exists(self._marker(batch_id)):
+            self._add_state(bureau.select(APPLICANT, CREDIT), "credits", _INITIAL, 0)
+            applied = applied.plus(_INITIAL, 0)
+        features = self.builder(self._credits(applied), self._month_groups(applied))
+        rows = spine.select(APPLICANT).distinct().join(features, APPLICANT, "left").select(*features.columns)
+        self._publish(0, rows.schema.json(), self._write_version(rows.withColumn(BUCKET, self._bucket()), 0), applied)
+
+    def apply(
+        self, batch_id: int, bureau: DataFrame | None = None, balance: DataFrame | None = None, source: str = "batches"
+    ) -> bool:
+        """Merge one batch of a source; returns False if it was already applied."""
+        current = self._current()
+        if current is None:
+            raise ValueError("initialize the table before applying batches")
+        applied = AppliedBatches(current["below"], current["others"])
+        if (source, batch_id) in applied:
             return False
         touched = []
         if bureau is not None:
-            self._write_partition(bureau.select(APPLICANT, CREDIT).withColumn(BATCH, F.lit(batch_id)),
-                                  self.credits_path, BATCH)
+            self._add_state(bureau.select(APPLICANT, CREDIT), "credits", source, batch_id)
             touched.append(bureau.select(CREDIT))
         if balance is not None:
-            groups = balance_groups(balance).withColumn(BATCH, F.lit(batch_id))
-            self._write_partition(groups, self.months_path, BATCH)
+            self._add_state(balance_groups(balance), "months", source, batch_id)
             touched.append(balance.select(CREDIT))
+        applied, number = applied.plus(source, batch_id), current["number"] + 1
+        buckets = current["buckets"]
         if touched:
-            self._refresh(touched)
-        self._mark(batch_id)
+            buckets = buckets | self._refreshed(current, number, touched, applied)
+        self._publish(number, current["schema"], buckets, applied)
         return True
 
-    def _refresh(self, touched: list[DataFrame]) -> None:
-        touched_credits = touched[0]
-        for t in touched[1:]:
-            touched_credits = touched_credits.unionByName(t)
-        touched_credits = touched_credits.distinct()
-        all_credits = self.credits()
-        affected = all_credits.join(touched_credits, CREDIT, "left_semi").select(APPLICANT).distinct()
-        stored = self.spark.read.parquet(self.features_path)
-        affected_stored = stored.join(affected, APPLICANT, "left_semi").select(APPLICANT, BUCKET)
-        # Bucket numbers are bounded by the bucket count, so collecting them is safe.
-        buckets = [r[0] for r in affected_stored.select(BUCKET).distinct().collect()]
-        if not buckets:
-            return
-        owners = all_credits.join(affected_stored.select(APPLICANT), APPLICANT, "left_semi")
-        groups = self.month_groups().join(owners.select(CREDIT).distinct(), CREDIT, "left_semi")
+    def _refreshed(self, current: dict, number: int, touched: list[DataFrame], applied: AppliedBatches) -> dict[str, int]:
+        """Recompute the applicants of the touched credits and write their buckets anew."""
+        touched_credits = touched[0] if len(touched) == 1 else touched[0].unionByName(touched[1])
+        credits = self._credits(applied)
+        path = f"{self.root}/affected/{number}"
+        affected = credits.join(touched_credits.distinct(), CREDIT, "left_semi").select(APPLICANT).distinct()
+        affected.withColumn(BUCKET, self._bucket()).write.mode("overwrite").parquet(path)
+        affected = self.spark.read.schema(f"{APPLICANT} bigint, {BUCKET} int").parquet(path)
+        # There are no more numbers than buckets.
+        buckets = [str(row[0]) for row in affected.select(BUCKET).distinct().collect()]
+        stored = self._stored(current, buckets)
+        owners = credits.join(affected, APPLICANT, "left_semi")
+        groups = self._month_groups(applied).join(owners.select(CREDIT).distinct(), CREDIT, "left_semi")
         recomputed = self.builder(owners, groups)
-        in_buckets = stored.where(F.col(BUCKET).isin(buckets))
-        kept = in_buckets.join(affected_stored.select(APPLICANT), APPLICANT, "left_anti")
-        updated = affected_stored.join(recomputed, APPLICANT, "left").select(*stored.columns)
-        staged_path = fresh_folder(self.spark, "feature-store-stage")
-        kept.select(*stored.columns).unionByName(updated).write.mode("overwrite").parquet(staged_path)
-        staged = self.spark.read.parquet(staged_path)
-        self._write_partition(staged, self.features_path, BUCKET)
+        kept = stored.join(affected, APPLICANT, "left_anti")
+        updated = stored.select(APPLICANT).join(affected, APPLICANT, "left_semi").join(recomputed, APPLICANT, "left")
+        rows = kept.unionByName(updated.select(*stored.columns)).withColumn(BUCKET, self._bucket())
+        return self._write_version(rows, number)

@@ -4,8 +4,8 @@ Monthly rows arrive in any order, late ones included.  Every feature is a
 function of per-(credit, month, level) row counts, which add up, so nothing
 needs a watermark and no row is dropped for being late: each micro-batch is
 counted and merged into a :class:`~riskloom.plans.incremental.HistoryFeatureStore`
-keyed by the micro-batch id.  The store rewrites only the applicants the
-batch touches; replaying a micro-batch after a restart is a no-op.
+keyed by the stream's checkpoint and the micro-batch id.  The store recomputes only
+the applicants the batch touches; replaying a micro-batch after a restart is a no-op.
 The credit table is static and stored once when the query starts.
 """
 
@@ -36,7 +36,7 @@ def start_history_lookback_stream(spark: SparkSession, source: str, bureau: Data
     rows = clean_nans(reader.parquet(source))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        store.apply(int(batch_id), balance=batch)
+        store.apply(int(batch_id), balance=batch, source=checkpoint)
 
     writer = rows.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -1,24 +1,67 @@
-"""The stored history table: batches without rows, replays and stopped first writes."""
+"""The stored history table: batches without rows, stops at every step, replays and several sources."""
+
+import pytest
 
 from riskloom.plans.history import run_history_features, standard_features_from_groups
-from riskloom.plans.incremental import HistoryFeatureStore
+from riskloom.plans.incremental import AppliedBatches, HistoryFeatureStore
 
 SUM = "last_6_bureau_balance_dpd_level_sum"
+MONTHS = "SK_ID_BUREAU long, MONTHS_BALANCE int, STATUS string"
 
 
-def test_batches_without_rows_and_stopped_first_write(spark, tmp_path):
-    spine = spark.createDataFrame([(1,), (2,)], "SK_ID_CURR long")
-    bureau = spark.createDataFrame([(1, 10), (2, 20)], "SK_ID_CURR long, SK_ID_BUREAU long")
-    months = spark.createDataFrame(
-        [(10, -1, "2"), (10, -2, "1"), (20, -1, "0")], "SK_ID_BUREAU long, MONTHS_BALANCE int, STATUS string"
-    )
-    (tmp_path / "features").mkdir()
+@pytest.fixture
+def store(spark, tmp_path):
     store = HistoryFeatureStore(spark, str(tmp_path), standard_features_from_groups, buckets=2)
-    store.initialize(spine)
+    (tmp_path / "features").mkdir()
+    store.initialize(spark.createDataFrame([(1,), (2,), (3,)], "SK_ID_CURR long"))
+    return store
+
+
+def _sums(store):
+    return {r.SK_ID_CURR: r[SUM] for r in store.table().collect()}
+
+
+def test_batches_without_rows(spark, store):
+    bureau = spark.createDataFrame([(1, 10), (2, 20)], "SK_ID_CURR long, SK_ID_BUREAU long")
+    months = spark.createDataFrame([(10, -1, "2"), (10, -2, "1"), (20, -1, "0")], MONTHS)
     assert store.apply(0, bureau, months.limit(0))
     assert store.apply(1, balance=months)
     assert not store.apply(1, balance=months)
-    assert {r.SK_ID_CURR: r[SUM] for r in store.table().collect()} == {1: 3, 2: 0}
+    assert _sums(store) == {1: 3, 2: 0, 3: None}
+    store.initialize(bureau.limit(0))
+    assert _sums(store) == {1: 3, 2: 0, 3: None}
+
+
+@pytest.mark.parametrize(("step", "after"), [("_add_state", True), ("_write_version", True), ("_publish", False)])
+def test_a_stopped_batch_changes_nothing_until_it_is_applied_again(spark, store, monkeypatch, step, after):
+    bureau = spark.createDataFrame([(1, 10), (2, 20)], "SK_ID_CURR long, SK_ID_BUREAU long")
+    assert store.apply(0, bureau, spark.createDataFrame([(10, -1, "2"), (20, -1, "3")], MONTHS))
+    whole = getattr(HistoryFeatureStore, step)
+
+    def stopped(*args):
+        if after:
+            whole(*args)
+        raise InterruptedError
+
+    late = spark.createDataFrame([(10, -2, "1"), (10, -3, "1")], MONTHS)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(HistoryFeatureStore, step, stopped)
+        store.apply(1, balance=late)
+    assert _sums(store) == {1: 2, 2: 3, 3: None}
+    # Another batch may come first; the stopped one does not count in it.
+    assert store.apply(1, balance=spark.createDataFrame([(10, -4, "5")], MONTHS), source="other")
+    assert _sums(store) == {1: 7, 2: 3, 3: None}
+    assert store.apply(1, balance=late) and not store.apply(1, balance=late)
+    assert _sums(store) == {1: 9, 2: 3, 3: None}
+
+
+def test_applied_batches_stay_short():
+    applied = AppliedBatches({}, {})
+    for number in (3, 0, 1, 5, 2):
+        assert ("a", number) not in applied
+        applied = applied.plus("a", number)
+        assert ("a", number) in applied
+    assert (applied.below, applied.others) == ({"a": 4}, {"a": [5]}) and ("b", 0) not in applied and ("a", 4) not in applied
 
 
 def test_history_job_replaces_earlier_output(spark, data_root, tmp_path):
