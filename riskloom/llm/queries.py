@@ -128,7 +128,11 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
         return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     return found.select(
-        "doc_id", *map(count, STRICT_KINDS), F.sha2(written(strict), 256).alias("base_sha256"), written(F.col("spans")).alias("spans")
+        "doc_id",
+        *map(count, STRICT_KINDS),
+        F.sha2(written(strict), 256).alias("base_sha256"),
+        written(F.col("spans")).alias("spans"),
+        F.size("spans").cast("long").alias("n_private"),
     )
 
 
