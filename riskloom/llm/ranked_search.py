@@ -32,7 +32,7 @@ from riskloom.sources.workspace import fresh_folder
 K1, B = 1.2, 0.75
 BLOCK_DOCS = 64
 FIRST_BLOCKS = 8
-SHARD_TERMS = 3_000_000
+SHARD_TERMS = 1_500_000
 QUERY_TERMS = 1_000_000
 
 
