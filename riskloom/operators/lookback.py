@@ -153,37 +153,73 @@ def lookback_summary(
     for i, p in enumerate(all_periods):
         if p not in periods:
             continue
-        q = f"p{i}_"
-        prefix = period_prefix(p)
-        moments = moment_statistics(f"{q}n", f"{q}min", f"{q}max", q, degenerate)
-        # Skewness and kurtosis of a window holding a missing level are missing.
-        level_sql = {
-            "sum": f"CAST({q}s1 AS BIGINT)",
-            "mean": f"CASE WHEN {q}n > 0 THEN CAST({q}s1 AS DOUBLE) / CAST({q}n AS DOUBLE) END",
-            "max": f"CAST({q}max AS DOUBLE)",
-            "min": f"CAST({q}min AS DOUBLE)",
-            "count": f"CAST({q}n AS BIGINT)",
-            "std": moments["std"],
-            "skew": f"CASE WHEN {q}rows <= {q}n THEN {moments['skew']} END",
-            "kurt": f"CASE WHEN {q}rows <= {q}n THEN {moments['kurt']} END",
-        }
-        unknown_sql = {
-            "sum": f"CAST({q}u AS BIGINT)",
-            "mean": f"CASE WHEN {q}rows > 0 THEN CAST({q}u AS DOUBLE) / CAST({q}rows AS DOUBLE) END",
-            "count": f"CAST({q}rows AS BIGINT)",
-        }
-        for column, wanted in aggregates.items():
-            source = level_sql if column == LEVEL else unknown_sql
-            for agg in wanted:
-                if agg not in source:
-                    raise ValueError(f"aggregate {agg} is not available for {column}")
-                out.append(F.expr(source[agg]).alias(f"{prefix}{column}_{agg}"))
+        out += statistic_columns(f"p{i}_", period_prefix(p), aggregates, degenerate)
     for p in trend_periods:
         q = f"p{all_periods.index(p)}_"
         out.append(F.expr(recency_slope(f"{q}n", f"{q}s1", f"{q}xy", q)).alias(trend_name(p)))
     return staged.select(*out)
 
 
+def statistic_columns(q: str, prefix: str, aggregates: dict[str, Sequence[str]], degenerate: str = "zero") -> list[Column]:
+    """The wanted statistics of one window, named ``{prefix}{column}_{aggregate}``.
+
+    Reads the window's sums and their :func:`moment_terms`, all of which have names that start with ``q``.
+    """
+    moments = moment_statistics(f"{q}n", f"{q}min", f"{q}max", q, degenerate)
+    # Skewness and kurtosis of a window holding a missing level are missing.
+    level_sql = {
+        "sum": f"CAST({q}s1 AS BIGINT)",
+        "mean": f"CASE WHEN {q}n > 0 THEN CAST({q}s1 AS DOUBLE) / CAST({q}n AS DOUBLE) END",
+        "max": f"CAST({q}max AS DOUBLE)",
+        "min": f"CAST({q}min AS DOUBLE)",
+        "count": f"CAST({q}n AS BIGINT)",
+        "std": moments["std"],
+        "skew": f"CASE WHEN {q}rows <= {q}n THEN {moments['skew']} END",
+        "kurt": f"CASE WHEN {q}rows <= {q}n THEN {moments['kurt']} END",
+    }
+    unknown_sql = {
+        "sum": f"CAST({q}u AS BIGINT)",
+        "mean": f"CASE WHEN {q}rows > 0 THEN CAST({q}u AS DOUBLE) / CAST({q}rows AS DOUBLE) END",
+        "count": f"CAST({q}rows AS BIGINT)",
+    }
+    out = []
+    for column, wanted in aggregates.items():
+        source = level_sql if column == LEVEL else unknown_sql
+        for agg in wanted:
+            if agg not in source:
+                raise ValueError(f"aggregate {agg} is not available for {column}")
+            out.append(F.expr(source[agg]).alias(f"{prefix}{column}_{agg}"))
+    return out
+
+
+def moving_summary(
+    months: DataFrame, key: str, period: int, ahead: int, aggregates: dict[str, Sequence[str]] | None = None
+) -> DataFrame:
+    """The look-back statistics as they stood in every month of a :func:`month_summary` table.
+
+    One row per key and month that has rows.  Month M looks back on M-``period`` to M, both
+    included; ``next_{ahead}_{level}_max`` is the highest level of the ``ahead`` months after M.
+    The windows run over at most one row per month.
+    """
+    if aggregates is None:
+        aggregates = {LEVEL: LEVEL_AGGREGATES, UNKNOWN: UNKNOWN_AGGREGATES}
+    by_month = Window.partitionBy(key).orderBy(MONTH)
+    past, future = by_month.rangeBetween(-period, 0), by_month.rangeBetween(1, ahead)
+    sums = {"rows": "n_rows", "n": "n_levels", "s1": "s1", "s2": "s2", "s3": "s3", "s4": "s4", "u": "n_unknown"}
+    known = months.where(F.col(MONTH).isNotNull())
+    moved = known.select(
+        key,
+        MONTH,
+        *[F.sum(column).over(past).alias(f"w_{name}") for name, column in sums.items()],
+        F.min("min_level").over(past).alias("w_min"),
+        F.max("max_level").over(past).alias("w_max"),
+        F.max("max_level").over(future).cast("double").alias(f"next_{ahead}_{LEVEL}_max"),
+    )
+    terms = moment_terms("w_n", "w_s1", "w_s2", "w_s3", "w_s4", "w_")
+    staged = moved.select("*", *[F.expr(sql).alias(name) for name, sql in terms.items()])
+    return staged.select(key, MONTH, *statistic_columns("w_", period_prefix(period), aggregates), f"next_{ahead}_{LEVEL}_max")
+
+
 def fraction_columns(columns: Sequence[str], short: int, long: int) -> list[tuple[str, str, str]]:
     """Pair ``last_{short}_X`` with ``last_{long}_X`` by suffix, sorted by name.
 
