@@ -2,17 +2,23 @@
 
 Every source gets a share of the words of the mix by its weight, up to a number
 of copies of itself.  The whole copies that all documents of a source are
-certain of are taken at once.  The rest is a sample: each document draws a
-number, its odds divided by the odds of its inclusion rank it, and documents
+certain of are taken at once.  The rest is a sample in which every document has
+an inclusion chance of its own, in proportion to its merit: by default the root
+of its size, as long texts are rare and teach long contexts.  Each document draws
+a number, its odds divided by the odds of its inclusion rank it, and documents
 are taken in this order until the words that are missing are reached.
 
+Merits are rounded to sixteen steps for each doubling, so the proportion that gives a
+source the words it misses follows from the words of at most about a thousand steps.
+
 Ranks are first counted in narrow intervals.  Only the interval in which a
 source's sample ends is put in order, so no task sorts a whole source.
 
 Defined results: sources are told apart by name, and a missing name is a source
 of its own, ordered last; a missing or empty text has size 0 and is never taken;
-equal ids draw equal numbers, and reruns agree; an empty table gives an empty
-result.
+equal ids draw equal numbers, rows without id draw by their whole content, and
+reruns agree; a merit that is missing or not positive counts as 1; an empty table
+gives an empty result.
 """
 
 from __future__ import annotations
@@ -25,6 +31,7 @@ from pyspark.sql import functions as F
 from riskloom.sources.workspace import fresh_folder
 
 INTERVALS = 1 << 14
+MERIT_STEPS, MOST_DOUBLINGS = 16, 32
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, most_copies: float) -> DataFrame:
@@ -60,6 +67,30 @@ def _rank_interval(draw: Column, chance: Column) -> Column:
     return odds / (odds + (1 - draw) * chance)
 
 
+def _merit_step(merit: Column) -> Column:
+    doublings = F.greatest(F.least(F.log2(merit), F.lit(float(MOST_DOUBLINGS))), F.lit(-float(MOST_DOUBLINGS)))
+    return F.pow(F.lit(2.0), F.coalesce(F.round(doublings * MERIT_STEPS) / MERIT_STEPS, F.lit(0.0)))
+
+
+def _inclusion_scales(words: DataFrame, plan: DataFrame) -> DataFrame:
+    """Add ``scale`` to the plan of each source: a document is included with chance ``scale * merit``, at most 1.
+
+    ``words`` has the words of each source and merit.  Chances stop at 1 from the highest
+    merit down; the scale is that of the first merit below, and the expected words are those missing.
+    """
+    by_merit = Window.partitionBy("words.source").orderBy(F.col("merit").desc())
+    higher = F.coalesce(F.sum("words").over(by_merit.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    rest = F.sum(F.col("words") * F.col("merit")).over(by_merit.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    scale = F.max(F.when(F.col("scale") * F.col("merit") < 1, F.col("scale")))
+    return (
+        words.alias("words")
+        .join(plan.alias("plan"), F.col("words.source").eqNullSafe(F.col("plan.source")))
+        .select("plan.*", "merit", F.try_divide(F.col("missing") - higher, rest).alias("scale"))
+        .groupBy(*plan.columns)
+        .agg(F.coalesce(scale, F.lit(0.0)).alias("scale"))
+    )
+
+
 def mix_sources(
     docs: DataFrame,
     size: Column,
@@ -69,30 +100,38 @@ def mix_sources(
     id_column: str = "doc_id",
     source_column: str = "source",
     seed: int = 0,
+    merit: Column | None = None,
 ) -> DataFrame:
     """One row per document: ``size``, ``source_size``, its source's ``target``, ``copies`` and ``taken`` words."""
     spark = docs.sparkSession
     folder = fresh_folder(spark, "mixing-sizes")
+    content = [F.col(f"`{f.name}`") for f in docs.schema.fields if "map<" not in f.dataType.simpleString()]
+    drawn = F.when(F.col(id_column).isNull(), F.xxhash64(F.lit(seed), *content)).otherwise(F.xxhash64(F.lit(seed), id_column))
     docs.select(
-        F.col(id_column).alias("id"), F.col(source_column).alias("source"), size.cast("long").alias("size")
-    ).write.parquet(folder)
+        F.col(id_column).alias("id"),
+        F.col(source_column).alias("source"),
+        size.cast("long").alias("size"),
+        ((F.pmod(drawn, F.lit(1 << 52)) + 0.5) / float(1 << 52)).alias("draw"),
+        (F.lit(None).cast("double") if merit is None else merit.cast("double")).alias("merit"),
+    ).withColumn("merit", _merit_step(F.sqrt("size") if merit is None else F.col("merit"))).write.parquet(folder)
     sized = spark.read.parquet(folder)
 
-    sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    words = sized.groupBy("source", "merit").agg(F.sum("size").alias("words"))
+    sizes = words.groupBy("source").agg(F.sum("words").alias("source_size"))
     targets = source_targets(sizes, weights, share, most_copies)
     copies = F.coalesce(F.try_divide(F.col("target"), F.col("source_size")), F.lit(0.0))
     plan = (
         targets.withColumn("certain", F.floor(copies))
-        .withColumn("chance", copies - F.floor(copies))
         .withColumn("missing", F.col("target") - F.col("certain") * F.col("source_size"))
     )
-    draw = (F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+    plan = _inclusion_scales(words, plan)
     same_source = F.col("docs.source").eqNullSafe(F.col("plan.source"))
     ranked = (
         sized.alias("docs")
         .join(plan.alias("plan"), same_source)
-        .select("docs.*", "source_size", "target", "certain", "chance", "missing")
-        .withColumn("rank", _rank_interval(draw, F.col("chance")))
+        .select("docs.*", "source_size", "target", "certain", "missing", "scale")
+        .withColumn("chance", F.least(F.col("scale") * F.col("merit"), F.lit(1.0)))
+        .withColumn("rank", _rank_interval(F.col("draw"), F.col("chance")))
         .withColumn("interval", F.floor(F.col("rank") * INTERVALS))
     )
 
