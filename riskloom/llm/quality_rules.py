@@ -4,6 +4,9 @@ All measures come from built-in Spark functions, so a document is judged in
 one pass, without a shuffle and without Python.  Words are runs of characters
 other than space, tab and line ends.
 
+Every language has its own function words, so the stop-word rule judges only documents
+whose language is given and listed below; all others pass it.
+
 Defined results: a missing or empty text has no words and fails the length
 rule; repeated rows are judged alike; an empty table gives an empty result.
 """
@@ -20,13 +23,13 @@ WORD_GAP = r"[ \t-\r]+"
 SYMBOLS = "[#*$%&|<>]"
 WINDOW = 3
 
-# Frequent function words of English, German, French and Spanish.
-STOP_WORDS = (
-    "the of and to in a is that for it with as was on be by",
-    "der die das und in den von zu mit ist ein eine für nicht im",
-    "le la les de des et un une est que pour dans du en par",
-    "el la los las de y en que un una es por con para del",
-)
+# Frequent function words by language.
+STOP_WORDS = {
+    "en": "the of and to in a is that for it with as was on be by",
+    "de": "der die das und in den von zu mit ist ein eine für nicht im",
+    "fr": "le la les de des et un une est que pour dans du en par",
+    "es": "el la los las de y en que un una es por con para del",
+}
 
 
 @dataclass(frozen=True)
@@ -91,7 +94,7 @@ def repeated_words(words: Column) -> Column:
 
 
 def _counts(text: Column) -> Column:
-    stop = sorted({w for line in STOP_WORDS for w in line.split()})
+    stop = sorted({w for line in STOP_WORDS.values() for w in line.split()})
 
     def of_words(words: Column) -> Column:
         lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^ \t-\r]"))
@@ -109,12 +112,22 @@ def _counts(text: Column) -> Column:
 
 
 def judge_quality(
-    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", rules: Sequence[Rule] = RULES
+    docs: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    rules: Sequence[Rule] = RULES,
+    lang_column: str = "lang",
 ) -> DataFrame:
-    """One row per document: its counts, ``base_failed``, the ``failed`` measures and ``kept``."""
+    """One row per document: its counts, ``base_failed``, the ``failed`` measures and ``kept``.
+
+    Languages are codes such as ``en`` or ``en-GB``.
+    """
+    language = F.lower(F.regexp_extract(F.col(lang_column), "^[A-Za-z]+", 0))
     counted = docs.select(
-        F.col(id_column), _counts(F.coalesce(F.col(text_column), F.lit(""))).alias("counts")
-    ).select(id_column, "counts.*")
+        F.col(id_column),
+        F.coalesce(language.isin(*STOP_WORDS), F.lit(False)).alias("stop_words_known"),
+        _counts(F.coalesce(F.col(text_column), F.lit(""))).alias("counts"),
+    ).select(id_column, "stop_words_known", "counts.*")
 
     def share(part: str, whole: str) -> Column:
         return F.coalesce(F.try_divide(F.col(part), F.col(whole)), F.lit(0.0))
@@ -125,7 +138,7 @@ def judge_quality(
         "symbol_share": share("n_symbols", "word_chars"),
         "duplicate_line_share": share("n_dup_lines", "n_lines"),
         "repeat_share": share("n_repeat_words", "n_words"),
-        "stop_word_share": share("n_stop_words", "n_words"),
+        "stop_word_share": F.when(F.col("stop_words_known"), share("n_stop_words", "n_words")),
     }
     broken = [
         F.when(~measures[r.measure].between(r.least, r.most), F.lit(r.measure)) for r in rules
@@ -135,4 +148,5 @@ def judge_quality(
         counted.withColumn("failed", failed)
         .withColumn("base_failed", F.arrays_overlap("failed", F.array(*map(F.lit, BASE_MEASURES))))
         .withColumn("kept", F.size("failed") == 0)
+        .drop("stop_words_known")
     )
