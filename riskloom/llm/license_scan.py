@@ -21,7 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.words import NOT_ALPHANUMERIC, find_words, list_array
@@ -36,11 +36,15 @@ LONG_WORDING = 10
 
 @dataclass(frozen=True)
 class LicenseTemplate:
-    """Wording that marks a license.  ``exact`` wording counts only where all its words stand together."""
+    """Wording that marks a license.  ``exact`` wording counts only where all its words stand together.
+
+    ``telling`` words set similar licenses apart: a copy holds those that are in the wording, and no others.
+    """
 
     label: str
     wording: str
     exact: bool = False
+    telling: str = ""
 
 
 BASE_TEMPLATES = (
@@ -49,16 +53,35 @@ BASE_TEMPLATES = (
     LicenseTemplate("reserved", "all rights reserved", exact=True),
 )
 
-# Opening sentences of common license notices.
+_GNU_NOTICE = "you can redistribute it and or modify it under the terms of the gnu {} public license"
+_GNU_KINDS = "lesser library affero"
+
+# Telling sentences of common license notices.
 NOTICE_TEMPLATES = (
+    LicenseTemplate("agpl-notice", _GNU_NOTICE.format("affero general"), telling=_GNU_KINDS),
     LicenseTemplate("apache-2.0", "licensed under the apache license version 2.0"),
     LicenseTemplate("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
     LicenseTemplate("cc-by-nc", "licensed under cc by nc"),
     LicenseTemplate("cc-by-sa", "licensed under cc by sa"),
-    LicenseTemplate("gpl-notice", "you can redistribute it and or modify it under the terms of the gnu general public license"),
+    LicenseTemplate("cc0-1.0", "waived all copyright and related or neighboring rights"),
+    LicenseTemplate("cc0-1.0", "cc0 1.0 universal"),
+    LicenseTemplate("gpl-notice", _GNU_NOTICE.format("general"), telling=_GNU_KINDS),
+    LicenseTemplate("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
+    LicenseTemplate("lgpl-notice", _GNU_NOTICE.format("lesser general"), telling=_GNU_KINDS),
+    LicenseTemplate("lgpl-notice", _GNU_NOTICE.format("library general"), telling=_GNU_KINDS),
     LicenseTemplate("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
     LicenseTemplate("mit", "released under the mit license"),
     LicenseTemplate("mpl-2.0", "subject to the terms of the mozilla public license"),
+    LicenseTemplate("unlicense", "this is free and unencumbered software released into the public domain"),
+)
+
+# Short names of licenses, as package descriptions and source files give them after "License:" or "SPDX-License-Identifier:".
+SHORT_NAMES = (
+    "AGPL-3.0 Apache-2.0 BSD-2-Clause BSD-3-Clause BSL-1.0 CC-BY-4.0 CC-BY-SA-4.0 CC0-1.0 EPL-2.0 "
+    "GPL-2.0 GPL-3.0 ISC LGPL-2.1 LGPL-3.0 MIT MPL-2.0 Unlicense Zlib"
+)
+IDENTIFIER_TEMPLATES = tuple(
+    LicenseTemplate(name.lower(), f"{lead} {name.lower()}") for name in SHORT_NAMES.split() for lead in ("license", "license identifier")
 )
 
 
@@ -75,7 +98,7 @@ def _template_grams(templates: Sequence[LicenseTemplate]) -> list[tuple[int, int
 
 def scan_licenses(
     docs: DataFrame,
-    templates: Sequence[LicenseTemplate] = BASE_TEMPLATES + NOTICE_TEMPLATES,
+    templates: Sequence[LicenseTemplate] = BASE_TEMPLATES + NOTICE_TEMPLATES + IDENTIFIER_TEMPLATES,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -158,19 +181,20 @@ def scan_licenses(
     )
 
     # Check the words themselves: those of the template that stand where it would lie, by all that should.
-    template_words = find_words(pa.array([t.wording for t in templates], pa.string()), NOT_ALPHANUMERIC)
-    wording = F.array(
-        *[
-            F.array(*[F.lit(int(h)) for h in np.unique(template_words.hashes[a:b].view(np.int64))])
-            for a, b in zip(template_words.offsets[:-1], template_words.offsets[1:])
-        ]
-    )
-    own = F.get(wording, F.col("template"))
+    def word_sets(texts: list[str]) -> Column:
+        words = find_words(pa.array(texts, pa.string()), NOT_ALPHANUMERIC)
+        sets = [np.unique(words.hashes[a:b].view(np.int64)) for a, b in zip(words.offsets[:-1], words.offsets[1:])]
+        return F.array(*[F.array(*[F.lit(int(h)) for h in s]).cast("array<long>") for s in sets])
+
+    own = F.get(word_sets([t.wording for t in templates]), F.col("template"))
+    telling = F.get(word_sets([t.telling for t in templates]), F.col("template"))
     inside = F.slice(F.col("words"), F.col("begin") + 1, F.col("end") - F.col("begin"))
     coverage = F.size(F.array_intersect(inside, own)) / F.size(own)
+    told = F.sort_array(F.array_intersect(inside, telling)) == F.sort_array(F.array_intersect(own, telling))
     checked = (
         spans.join(marked.select("key", "words").dropDuplicates(["key"]), "key")
         .withColumn("coverage", coverage)
+        .where(told)
         .where(F.col("coverage") >= F.when(F.col("length") < LONG_WORDING, F.lit(1.0)).otherwise(LEAST_COVERAGE))
         .groupBy("key")
         .agg(

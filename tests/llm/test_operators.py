@@ -18,7 +18,9 @@ from tokenizers import Tokenizer
 from riskloom.llm import queries
 from riskloom.llm.byte_bpe import SPLIT_PATTERN, ByteVocabulary, encode_documents
 from riskloom.llm.license_scan import scan_licenses
+from riskloom.llm.mixing import mix_sources
 from riskloom.llm.personal_data import find_personal_data, learn_span_model, redacted
+from riskloom.llm.quality_rules import judge_quality
 from riskloom.llm.shingle_join import link_similar
 from riskloom.llm.token_counts import TokenCounter
 
@@ -94,6 +96,13 @@ def test_quality_counts(spark, folder, texts):
         assert row.base_failed == failed and not (failed and row.kept)
 
 
+def test_stop_words_judge_known_languages_only(spark):
+    # Invented words of no language: clean text where the language has no list, rejected where it has one.
+    rows = [(i, _prose(80, 7), lang) for i, lang in enumerate(["pl", None, "", "en", "EN-gb", "fr"])]
+    found = judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert {r.doc_id: r.failed for r in found} == {i: ["stop_word_share"] if i > 2 else [] for i in range(6)}
+
+
 def test_languages_of_held_out_texts(spark, tmp_path):
     stems = {"en": "the thing and ing er on", "de": "der und heit sch ung ein", "fr": "le eau ment que oi ière", "es": "el ción mente ado ñ los"}
     rows = []
@@ -180,6 +189,24 @@ def test_license_notices_with_changed_words(spark):
     assert found == {i: {label} - {""} for i, (label, _) in enumerate(rows)}
 
 
+def test_license_names_and_kinds(spark):
+    gnu = "This library is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as published"
+    wanted = {
+        "License: MIT": {"mit"},
+        "// SPDX-License-Identifier: Apache-2.0": {"apache-2.0"},
+        "license: GPL-3.0-or-later": {"gpl-3.0"},
+        gnu.format("General"): {"gpl", "gpl-notice"},
+        gnu.format("Lesser General"): {"gpl", "lgpl-notice"},
+        gnu.format("Affero General"): {"gpl", "agpl-notice"},
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.": {"cc0-1.0"},
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted": {"isc"},
+        "a license to drive, and the identifier of a car": set(),
+    }
+    docs = spark.createDataFrame(list(enumerate(wanted)), "doc_id long, text string")
+    found = {r.doc_id: {s.label for s in r.spans or []} for r in scan_licenses(docs).collect()}
+    assert found == dict(enumerate(wanted.values()))
+
+
 def test_url_rules(spark, tmp_path):
     urls = {
         "http://A.Net/x": ("a.net", "/x", "net/", "block"),
@@ -243,6 +270,19 @@ def test_mix_reaches_targets(spark, tmp_path):
     assert all(math.isclose(target[s], want[s], abs_tol=1e-6) and abs(taken[s] - want[s]) <= 90 for s in names)
 
 
+def test_documents_of_more_merit_are_taken_more_often(spark):
+    # One source of short and long texts, one of rows without id; chances grow with the merit and stop at 1.
+    rows = [(i, "a", [10, 40][i % 2], 1.0) for i in range(4000)] + [(None, "b", 1 + i, [1.0, 4.0, 4000.0][i % 3]) for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, size int, merit double")
+    by_size = mix_sources(docs.where("source = 'a'"), F.col("size"), [1], 0.5).groupBy("size").agg(F.avg("copies")).collect()
+    share = dict(map(tuple, by_size))
+    assert math.isclose(share[40] / share[10], 2, rel_tol=0.15) and math.isclose(share[10] + 4 * share[40], 2.5, rel_tol=0.01)
+    found = mix_sources(docs.where("source = 'b'"), F.col("size"), [1], 0.5, merit=F.col("merit")).collect()
+    taken = {k: sum(r.taken for r in found if (r["size"] - 1) % 3 == k) / sum(r["size"] for r in found if (r["size"] - 1) % 3 == k) for k in range(3)}
+    assert taken[2] == 1 and math.isclose(taken[1] / taken[0], 4, rel_tol=0.5)
+    assert abs(sum(r.taken for r in found) - 0.5 * 450 * 901) <= 900
+
+
 def _strict_spans(text: str) -> list[tuple[int, int, str]]:
     patterns = {
         "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
