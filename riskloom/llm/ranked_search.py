@@ -2,16 +2,16 @@
 
 Each shard holds the postings of its documents by term, and for every term the
 largest weight within each block of neighbouring documents.  The sum of these
-block maxima bounds the score of all documents of a block: a query first scores
-the blocks with the highest bounds, and then only those whose bound reaches the
-k-th best score so far.  Scores use the statistics of the whole collection, so
+block maxima bounds the score of all documents of a block: a query scores blocks from
+the highest bound down, and the k-th best score so far rises with every step, until no
+block is left whose bound reaches it.  Scores use the statistics of the whole collection, so
 the best of all shards together are the exact answer.
 
 Queries are whole texts.  They are dealt to the shards in blocks of fixed size.
 
 Defined results: words are split at white space, A-Z in lower case; a missing or
-empty text finds nothing and is never found; equal scores are ordered by id, and
-repeated rows are found as often as they occur; an empty table gives an empty
+empty text finds nothing and is never found; equal scores are ordered by id, a missing
+one last, and repeated rows are found as often as they occur; an empty table gives an empty
 result.
 """
 
@@ -72,7 +72,8 @@ class ShardIndex:
 
     def __init__(self, ids: np.ndarray, lengths: np.ndarray, terms: list[np.ndarray], counts: list[np.ndarray], mean: float):
         order = np.argsort(ids, kind="stable")
-        self.ids = ids[order]
+        #: Row of each document in the arguments.
+        self.rows = order
         sizes = np.array([len(terms[i]) for i in order])
         term, count = np.concatenate([terms[i] for i in order]), np.concatenate([counts[i] for i in order])
         doc = np.repeat(np.arange(len(ids)), sizes)
@@ -91,7 +92,7 @@ class ShardIndex:
 
     def _score(self, runs: np.ndarray, factors: np.ndarray) -> np.ndarray:
         at = _spread(self.run_start[runs], self.run_length[runs])
-        return np.bincount(self.doc[at], self.weight[at] * np.repeat(factors, self.run_length[runs]), len(self.ids))
+        return np.bincount(self.doc[at], self.weight[at] * np.repeat(factors, self.run_length[runs]), len(self.rows))
 
     def search(self, terms: np.ndarray, factors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Numbers and scores of the k best documents, best first, then by id."""
@@ -102,14 +103,19 @@ class ShardIndex:
         runs, factors = _spread(self.term_runs[at], lengths), np.repeat(factors, lengths)
         block = self.run_block[runs]
         bound = np.bincount(block, self.run_most[runs] * factors, self.n_blocks)
-        chosen = np.zeros(self.n_blocks, dtype=bool)
-        chosen[np.argsort(-bound, kind="stable")[:FIRST_BLOCKS]] = True
-        scores = self._score(runs[chosen[block]], factors[chosen[block]])
-        least = np.partition(scores, -k)[-k] if len(scores) > k else 0.0
-        rest = ~chosen & (bound >= least * (1 - 1e-9)) & (bound > 0)
-        if rest.any():
-            scores += self._score(runs[rest[block]], factors[rest[block]])
-        least = np.partition(scores, -k)[-k] if len(scores) > k else 0.0
+        best_first = np.argsort(-bound, kind="stable")
+        place = np.empty_like(best_first)
+        place[best_first] = np.arange(self.n_blocks)
+        place = place[block]
+        order = np.argsort(place, kind="stable")
+        runs, factors, place = runs[order], factors[order], place[order]
+        scores, least, done, step = np.zeros(len(self.rows)), 0.0, 0, FIRST_BLOCKS
+        while done < (still_open := np.count_nonzero((bound > 0) & (bound >= least * (1 - 1e-9)))):
+            end = min(done + step, still_open)
+            first, last = np.searchsorted(place, [done, end])
+            scores += self._score(runs[first:last], factors[first:last])
+            least = np.partition(scores, -k)[-k] if len(scores) > k else 0.0
+            done, step = end, 2 * step
         best = np.flatnonzero((scores >= least) & (scores > 0))
         best = best[np.lexsort((best, -np.round(scores[best], 9)))][:k]
         return best, scores[best]
@@ -121,23 +127,21 @@ def search(
     """The k best documents of each query: ``query_id``, the document's id, ``rank`` from 1, and ``score``."""
     spark = docs.sparkSession
 
-    def with_terms(table: DataFrame) -> DataFrame:
+    def with_terms(table: DataFrame, name: str) -> DataFrame:
+        # Texts without words are dropped from the written table: a filter before would run the function twice.
+        folder = fresh_folder(spark, name)
         found = table.select(F.col(id_column).cast("long").alias("id"), _terms(F.col(text_column)).alias("found"))
-        return found.select("id", "found.*").where("length > 0")
+        found.select(F.monotonically_increasing_id().alias("row"), "id", "found.*").write.parquet(folder)
+        return spark.read.parquet(folder).where("length > 0")
 
-    folder = fresh_folder(spark, "search-terms")
-    with_terms(docs).write.parquet(folder)
-    indexed = spark.read.parquet(folder)
+    indexed = with_terms(docs, "search-terms")
     n, words, n_terms = indexed.agg(F.count("*"), F.sum("length"), F.sum(F.size("terms"))).first()
     if not n:
         return spark.createDataFrame([], f"query_id long, {id_column} long, rank int, score double")
     n_shards = math.ceil(n_terms / SHARD_TERMS)
 
     # Inverse document frequency of every query term, over the whole collection.
-    asked = with_terms(queries).select(F.monotonically_increasing_id().alias("query"), "id", "terms", "counts")
-    folder = fresh_folder(spark, "search-queries")
-    asked.write.parquet(folder)
-    asked = spark.read.parquet(folder)
+    asked = with_terms(queries, "search-queries").withColumnRenamed("row", "query")
     pairs = asked.select("query", "id", F.explode(F.arrays_zip("terms", "counts")).alias("x")).select("query", "id", "x.*")
     wanted = pairs.select("terms").distinct()
     spread = indexed.select(F.explode("terms").alias("terms")).groupBy("terms").agg(F.count("*").alias("df"))
@@ -152,7 +156,7 @@ def search(
 
     # Every cell holds one shard of the documents and one block of the queries.
     n_blocks = math.ceil((pairs.count() + 1) / QUERY_TERMS)
-    shard = F.pmod(F.xxhash64("id"), F.lit(n_shards)).cast("int")
+    shard = F.pmod(F.xxhash64("row"), F.lit(n_shards)).cast("int")
     block = F.pmod(F.xxhash64("query"), F.lit(n_blocks)).cast("int")
     shards = indexed.select(
         "id", "length", "terms", "counts", shard.alias("shard"), F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("block")
@@ -169,8 +173,9 @@ def search(
     def answered(own: pa.Table, questions: pa.Table) -> pa.Table:
         out: dict[str, list] = {"query": [], "query_id": [], "found": [], "score": []}
         if own.num_rows and questions.num_rows:
+            ids = own["id"].fill_null(np.iinfo(np.int64).max).to_numpy()
             index = ShardIndex(
-                own["id"].to_numpy(), own["length"].to_numpy(), list(lists(own["terms"])), list(lists(own["counts"])), words / n
+                ids, own["length"].to_numpy(), list(lists(own["terms"])), list(lists(own["counts"])), words / n
             )
             for query, id, terms, factors in zip(
                 questions["query"].to_pylist(), questions["id"].to_pylist(), lists(questions["terms"]), lists(questions["factors"])
@@ -178,17 +183,18 @@ def search(
                 best, scores = index.search(terms, factors, k)
                 out["query"] += [query] * len(best)
                 out["query_id"] += [id] * len(best)
-                out["found"] += index.ids[best].tolist()
+                out["found"] += index.rows[best].tolist()
                 out["score"] += scores.tolist()
         kinds = {"query": pa.int64(), "query_id": pa.int64(), "found": pa.int64(), "score": pa.float64()}
-        return pa.table({name: pa.array(out[name], kind) for name, kind in kinds.items()})
+        answers = pa.table({name: pa.array(out[name], kind) for name, kind in kinds.items()})
+        return answers.set_column(2, "found", own["id"].take(answers["found"])) if answers.num_rows else answers
 
     found = (
         shards.groupBy("shard", "block")
         .cogroup(blocks.groupBy("shard", "block"))
         .applyInArrow(answered, "query long, query_id long, found long, score double")
     )
-    best_first = Window.partitionBy("query").orderBy(F.round("score", 9).desc(), "found")
+    best_first = Window.partitionBy("query").orderBy(F.round("score", 9).desc(), F.col("found").asc_nulls_last())
     return (
         found.withColumn("rank", F.row_number().over(best_first))
         .where(F.col("rank") <= k)

@@ -21,6 +21,7 @@ from riskloom.llm.license_scan import scan_licenses
 from riskloom.llm.mixing import mix_sources
 from riskloom.llm.personal_data import find_personal_data, learn_span_model, redacted
 from riskloom.llm.quality_rules import judge_quality
+from riskloom.llm.ranked_search import search
 from riskloom.llm.shingle_join import link_similar
 from riskloom.llm.token_counts import TokenCounter
 
@@ -226,26 +227,51 @@ def test_url_rules(spark, tmp_path):
     assert found == {i: urls[u] for i, u in rows}
 
 
-def test_search_equals_brute_force(spark, folder, texts):
-    docs = {i: Counter(re.sub("[A-Z]+", lambda m: m[0].lower(), t or "") and WORD.findall((t or "").lower())) for i, t in enumerate(texts)}
+def _best_matches(texts: dict[int, str | None], queries: list[int], k: int) -> dict[int, list[tuple[int, float]]]:
+    """BM25 over all pairs of the queries and the texts."""
+    docs = {i: Counter(WORD.findall(re.sub("[A-Z]+", lambda m: m[0].lower(), t or ""))) for i, t in texts.items()}
     docs = {i: d for i, d in docs.items() if d}
-    mean = sum(map(lambda d: sum(d.values()), docs.values())) / len(docs)
+    mean = sum(sum(d.values()) for d in docs.values()) / len(docs)
     df = Counter(t for d in docs.values() for t in d)
-    found = defaultdict(list)
-    table = spark.read.parquet(f"{folder}/documents.parquet")
-    for r in queries.search(table.where("doc_id in (0, 5, 9, 18)"), table, 4).orderBy("query_id", "rank").collect():
-        found[r.query_id].append((r.doc_id, round(r.score, 5)))
-    for q in (5, 9, 18):
+    out = {}
+    for q in filter(docs.__contains__, queries):
         scores = {}
         for i, d in docs.items():
             norm = 1.2 * (0.25 + 0.75 * sum(d.values()) / mean)
-            s = sum(
+            scores[i] = sum(
                 n * math.log(1 + (len(docs) - df[t] + 0.5) / (df[t] + 0.5)) * d[t] * 2.2 / (d[t] + norm) for t, n in docs[q].items() if t in d
             )
-            scores[i] = s
-        best = sorted(((-round(s, 9), i) for i, s in scores.items() if s > 0))[:4]
-        assert found[q] == [(i, round(-s, 5)) for s, i in best]
-    assert 0 not in found
+        out[q] = [(i, round(-s, 5)) for s, i in sorted((-round(s, 9), i) for i, s in scores.items() if s > 0)[:k]]
+    return out
+
+
+def _searched(table, wanted: list[int], k: int) -> dict[int, list[tuple[int, float]]]:
+    found = defaultdict(list)
+    for r in search(table.where(F.col("doc_id").isin(wanted)), table, k).orderBy("query_id", "rank").collect():
+        found[r.query_id].append((r.doc_id, round(r.score, 5)))
+    return found
+
+
+def test_search_equals_brute_force(spark, folder, texts):
+    table = spark.read.parquet(f"{folder}/documents.parquet")
+    assert _searched(table, [0, 5, 9, 18], 4) == _best_matches(dict(enumerate(texts)), [0, 5, 9, 18], 4)
+
+
+def test_search_over_shards_and_blocks(spark, monkeypatch):
+    # Three shards with more blocks than are scored at first; every text occurs twice, so ties are common.
+    monkeypatch.setattr("riskloom.llm.ranked_search.SHARD_TERMS", 15_000)
+    texts = {i: " ".join(f"w{(i // 2 * 7 + j * j * (i // 2 % 13 + 1)) % 997}" for j in range(5 + i % 40 // 2)) for i in range(3000)}
+    table = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    wanted = list(range(0, 3000, 100))
+    assert _searched(table, wanted, 5) == _best_matches(texts, wanted, 5)
+
+
+def test_search_finds_documents_without_id(spark):
+    docs = spark.createDataFrame([(None, "red fox"), (1, "red fox"), (2, "blue"), (3, None)], "doc_id long, text string")
+    found = search(docs, docs, 2).collect()
+    assert sorted((str(r.query_id), r["rank"], str(r.doc_id)) for r in found) == [
+        ("1", 1, "1"), ("1", 2, "None"), ("2", 1, "2"), ("None", 1, "1"), ("None", 2, "None")
+    ]
 
 
 def test_mix_reaches_targets(spark, tmp_path):
