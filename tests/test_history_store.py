@@ -2,6 +2,7 @@
 
 import pytest
 
+from riskloom.plans import incremental
 from riskloom.plans.history import run_history_features, standard_features_from_groups
 from riskloom.plans.incremental import AppliedBatches, HistoryFeatureStore
 
@@ -32,7 +33,7 @@ def test_batches_without_rows(spark, store):
     assert _sums(store) == {1: 3, 2: 0, 3: None}
 
 
-@pytest.mark.parametrize(("step", "after"), [("_add_state", True), ("_write_version", True), ("_publish", False)])
+@pytest.mark.parametrize(("step", "after"), [("_add_state", True), ("_refreshed", True), ("_publish", False)])
 def test_a_stopped_batch_changes_nothing_until_it_is_applied_again(spark, store, monkeypatch, step, after):
     bureau = spark.createDataFrame([(1, 10), (2, 20)], "SK_ID_CURR long, SK_ID_BUREAU long")
     assert store.apply(0, bureau, spark.createDataFrame([(10, -1, "2"), (20, -1, "3")], MONTHS))
@@ -55,6 +56,36 @@ def test_a_stopped_batch_changes_nothing_until_it_is_applied_again(spark, store,
     assert _sums(store) == {1: 9, 2: 3, 3: None}
 
 
+def test_a_small_batch_reads_and_writes_only_its_own_buckets(spark, tmp_path, monkeypatch):
+    store = HistoryFeatureStore(spark, str(tmp_path), standard_features_from_groups, buckets=64)
+    people = [(person, 10 * person + credit) for person in range(60) for credit in range(2)]
+    bureau = spark.createDataFrame(people, "SK_ID_CURR long, SK_ID_BUREAU long")
+    store.initialize(bureau, bureau)
+    assert store.apply(0, balance=spark.createDataFrame([(credit, -1, "1") for _, credit in people], MONTHS))
+    read, whole = [], HistoryFeatureStore._read
+    with monkeypatch.context() as patch:
+        patch.setattr(HistoryFeatureStore, "_read", lambda self, schema, folders: read.extend(folders) or whole(self, schema, folders))
+        assert store.apply(1, balance=spark.createDataFrame([(70, -2, "5")], MONTHS))
+    # The credit's owner, the owner's two credits with their months, and one bucket of features.
+    assert len([f for f in read if f.startswith("state/owners")]) == 1
+    assert len([f for f in read if f.startswith("state/credits")]) == 1
+    assert len([f for f in read if f.startswith("features")]) == 1
+    assert len([f for f in read if f.startswith("state/months/1")]) <= 2
+    assert _sums(store) == {person: 7 if person == 7 else 2 for person in range(60)}
+
+
+def test_merged_parts_hold_the_same_rows(spark, store, monkeypatch):
+    monkeypatch.setattr(incremental, "MERGED_PARTS", 2)
+    for number in range(5):
+        bureau = spark.createDataFrame([(number % 2 + 1, number)], "SK_ID_CURR long, SK_ID_BUREAU long")
+        # Every batch adds months to the first credit, and to one that is listed only by the next batch.
+        assert store.apply(number, bureau, spark.createDataFrame([(0, -1, "1"), (number + 1, -2, "2")], MONTHS))
+    assert _sums(store) == {1: 5 + 2 + 2, 2: 2 + 2, 3: None}
+    state = store._current()["state"]
+    assert all([part["size"] for part in parts] == [1, 1, 0] for parts in state.values())
+    assert store._state("months", state["months"]).groupBy().sum("n_rows").first()[0] == 10
+
+
 def test_applied_batches_stay_short():
     applied = AppliedBatches({}, {})
     for number in (3, 0, 1, 5, 2):
