@@ -15,7 +15,9 @@ a spurious ``1e-17`` into a huge number instead of 0 or an infinity.  If a
 numerator would not fit in 38 digits (windows of hundreds of millions of
 rows), the ``try_`` arithmetic yields NULL and the statistic is evaluated in
 floating point around an integer pivot next to the mean instead, which keeps
-cancellation small.
+cancellation small.  Whether such a numerator is zero is still told exactly: it
+is if it leaves no remainder for any of nine primes, whose product is larger
+than a numerator can be.
 
 A window whose values are all equal (one value included) has ``D = 0``.  Its
 skewness and kurtosis are 0 and -3 by default (the convention of the SciPy
@@ -32,6 +34,12 @@ from __future__ import annotations
 
 DECIMAL = "decimal(38,0)"
 
+#: The nine largest primes below 2^31: products of two remainders fit in a BIGINT, and the product of all
+#: (2^278) exceeds every numerator of BIGINT sums (2^258).
+PRIMES = (
+    2147483647, 2147483629, 2147483587, 2147483579, 2147483563, 2147483549, 2147483543, 2147483497, 2147483489,
+)
+
 
 def _d(name: str) -> str:
     return f"CAST({name} AS {DECIMAL})"
@@ -56,6 +64,29 @@ def _k(value: int) -> str:
     return f"CAST({value} AS {DECIMAL})"
 
 
+def _rest(expression: str) -> str:
+    return f"pmod({expression}, r.p)"
+
+
+def _leaves_no_rest(numerator: str, prefix: str) -> str:
+    """SQL: whether a numerator, written with the remainders ``r.n`` and ``r.s1..s4``, is exactly zero."""
+    primes = ", ".join(f"{p}L" for p in PRIMES)
+    rests = ", ".join(f"'{name}', pmod({prefix}{name}, p)" for name in ("n", "s1", "s2", "s3", "s4"))
+    return f"forall(transform(array({primes}), p -> named_struct('p', p, {rests})), r -> {_rest(numerator)} = 0)"
+
+
+def zero_tests(prefix: str) -> tuple[str, str]:
+    """SQL: whether skewness and excess kurtosis of the sums ``{prefix}n`` and ``{prefix}s1..s4`` are exactly zero."""
+    square = _rest("r.s1 * r.s1")
+    inner = _rest(f"{_rest('r.n * r.s3')} - 3 * {_rest('r.s1 * r.s2')}")
+    third = f"{_rest(f'r.n * {inner}')} + 2 * {_rest(f'r.s1 * {square}')}"
+    inner = _rest(f"{_rest('r.n * r.s4')} - 4 * {_rest('r.s1 * r.s3')}")
+    inner = _rest(f"{_rest(f'r.n * {inner}')} + 6 * {_rest(f'{square} * r.s2')}")
+    d = _rest(f"{_rest('r.n * r.s2')} - {square}")
+    fourth = f"{_rest(f'r.n * {inner}')} - 3 * {_rest(f'{square} * {square}')} - 3 * {_rest(f'{d} * {d}')}"
+    return _leaves_no_rest(third, prefix), _leaves_no_rest(fourth, prefix)
+
+
 def moment_terms(n: str, s1: str, s2: str, s3: str, s4: str, prefix: str) -> dict[str, str]:
     """First stage: exact numerators (Horner form) and pivot-centred sums.
 
@@ -94,8 +125,8 @@ def moment_terms(n: str, s1: str, s2: str, s3: str, s4: str, prefix: str) -> dic
 def moment_statistics(n: str, vmin: str, vmax: str, prefix: str, degenerate: str = "zero") -> dict[str, str]:
     """Second stage: SQL for sample ``std``, population ``skew`` and excess ``kurt``.
 
-    Reads the columns of :func:`moment_terms` with the same prefix.  Empty
-    groups give NULL for all three; std is NULL below two values.
+    Reads the columns of :func:`moment_terms` with the same prefix, and the BIGINT sums
+    ``{prefix}n`` and ``{prefix}s1..s4`` they were made of.  Empty groups give NULL for all three; std is NULL below two values.
     """
     if degenerate not in ("zero", "null"):
         raise ValueError("degenerate must be 'zero' or 'null'")
@@ -108,6 +139,7 @@ def moment_statistics(n: str, vmin: str, vmax: str, prefix: str, degenerate: str
     m4 = f"({p}t4 - 4 * {p}t1 * {p}t3 + 6 * {p}t1 * {p}t1 * {p}t2 - 3 * {p}t1 * {p}t1 * {p}t1 * {p}t1)"
     fn = f"CAST({n} AS DOUBLE)"
     const_skew, const_kurt = ("0.0D", "-3.0D") if degenerate == "zero" else ("CAST(NULL AS DOUBLE)",) * 2
+    no_skew, no_kurt = zero_tests(p)
     std = (
         f"CASE WHEN {count} < 2 THEN CAST(NULL AS DOUBLE)"
         f" WHEN {p}d IS NOT NULL AND {p}nn1 IS NOT NULL THEN sqrt({dd} / CAST({p}nn1 AS DOUBLE))"
@@ -117,12 +149,14 @@ def moment_statistics(n: str, vmin: str, vmax: str, prefix: str, degenerate: str
         f"CASE WHEN {count} <= 0 THEN CAST(NULL AS DOUBLE)"
         f" WHEN {vmin} = {vmax} THEN {const_skew}"
         f" WHEN {p}num3 IS NOT NULL AND {p}d IS NOT NULL THEN CAST({p}num3 AS DOUBLE) / ({dd} * sqrt({dd}))"
+        f" WHEN {no_skew} THEN 0.0D"
         f" ELSE {m3} / power({m2}, 1.5D) END"
     )
     kurt = (
         f"CASE WHEN {count} <= 0 THEN CAST(NULL AS DOUBLE)"
         f" WHEN {vmin} = {vmax} THEN {const_kurt}"
         f" WHEN {num4} IS NOT NULL AND {p}d IS NOT NULL THEN CAST({num4} AS DOUBLE) / ({dd} * {dd})"
+        f" WHEN {no_kurt} THEN 0.0D"
         f" ELSE {m4} / ({m2} * {m2}) - 3.0D END"
     )
     return {"std": std, "skew": skew, "kurt": kurt}
