@@ -1,6 +1,6 @@
 """User-supplied Python logic, run where Spark places the data.
 
-Three entry points for logic the built-in expressions cannot state:
+Four entry points for logic the built-in expressions cannot state:
 
 * :func:`grouped_features` runs a function on each entity's rows (as a pandas
   DataFrame) and collects the record it returns as one output row.  Rows are
@@ -11,6 +11,8 @@ Three entry points for logic the built-in expressions cannot state:
   one Python worker.
 * :func:`row_features` runs a function on all the actual rows of each entity,
   repeats included, handed over in order and in pieces.
+* :func:`merged_features` runs an aggregate that can merge partial results: rows are
+  taken up where they lie, so one entity's rows may be spread over all tasks.
 * :func:`map_values` applies a function to every value of a column, missing
   values included, in Arrow batches.
 
@@ -20,9 +22,11 @@ values), since they are pickled to the Python workers.
 
 from __future__ import annotations
 
+import pickle
 import sys
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
+from typing import Any, Protocol
 
 import numpy as np
 import pandas as pd
@@ -34,6 +38,29 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 
 WEIGHT = "n_rows"
+#: Partial results that a task holds before it passes them on.
+HELD_STATES = 10_000
+#: Whole-number columns with missing values stay whole numbers in pandas.
+_WHOLE = {pa.int32(): pd.Int32Dtype(), pa.int64(): pd.Int64Dtype()}
+
+
+class MergingAggregate(Protocol):
+    """An aggregate over rows in any order and any division into parts.
+
+    The state should stay small however many rows it has taken up; it is pickled.
+    """
+
+    def start(self) -> Any:
+        """The state without rows."""
+
+    def update(self, state: Any, rows: pd.DataFrame) -> Any:
+        """The state with more rows."""
+
+    def merge(self, state: Any, other: Any) -> Any:
+        """The state of the rows of both."""
+
+    def finish(self, state: Any) -> dict:
+        """The record of a state."""
 
 
 def _ship_by_value(func: Callable) -> None:
@@ -96,7 +123,6 @@ def row_features(
     key_type = counted.schema[key].dataType.simpleString()
     out_schema = T.StructType.fromDDL(f"`{key}` {key_type}, {schema}")
     arrow_schema = to_arrow_schema(out_schema)
-    whole = {pa.int32(): pd.Int32Dtype(), pa.int64(): pd.Int64Dtype()}
 
     def apply(group_key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         rows = rows.sort_by(list(order))
@@ -106,13 +132,50 @@ def row_features(
         def frames() -> Iterator[pd.DataFrame]:
             for start in range(0, int(ends[-1]), chunk):
                 numbers = np.arange(start, min(start + chunk, int(ends[-1])))
-                yield rows.take(pa.array(np.searchsorted(ends, numbers, side="right"))).to_pandas(types_mapper=whole.get)
+                yield rows.take(pa.array(np.searchsorted(ends, numbers, side="right"))).to_pandas(types_mapper=_WHOLE.get)
 
         return pa.Table.from_pylist([{key: group_key[0].as_py(), **func(frames())}], schema=arrow_schema)
 
     return counted.groupBy(key).applyInArrow(apply, out_schema)
 
 
+def merged_features(df: DataFrame, key: str, aggregate: MergingAggregate, schema: str) -> DataFrame:
+    """One output row per key with the record that ``aggregate`` makes of the key's rows.
+
+    Tasks take up the rows they hold before anything is shuffled; only states travel, and
+    those of one key are merged.  Rows without key are left out.  ``schema`` declares the
+    record without the key.
+    """
+    _ship_by_value(type(aggregate))
+    key_type = df.schema[key].dataType.simpleString()
+    state_schema = T.StructType.fromDDL(f"`{key}` {key_type}, state binary")
+    out_schema = T.StructType.fromDDL(f"`{key}` {key_type}, {schema}")
+    arrow_states, arrow_out = to_arrow_schema(state_schema), to_arrow_schema(out_schema)
+
+    def take_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        states = {}
+
+        def packed() -> pa.RecordBatch:
+            rows = [{key: value, "state": pickle.dumps(state)} for value, state in states.items()]
+            states.clear()
+            return pa.RecordBatch.from_pylist(rows, schema=arrow_states)
+
+        for batch in batches:
+            for value, rows in batch.to_pandas(types_mapper=_WHOLE.get).groupby(key, sort=False):
+                states[value] = aggregate.update(states[value] if value in states else aggregate.start(), rows)
+            if len(states) >= HELD_STATES:
+                yield packed()
+        if states:
+            yield packed()
+
+    def bring_together(group_key: tuple[pa.Scalar, ...], parts: pa.Table) -> pa.Table:
+        state = reduce(aggregate.merge, (pickle.loads(part.as_py()) for part in parts["state"]))
+        return pa.Table.from_pylist([{key: group_key[0].as_py(), **aggregate.finish(state)}], schema=arrow_out)
+
+    states = df.where(F.col(key).isNotNull()).mapInArrow(take_up, state_schema)
+    return states.groupBy(key).applyInArrow(bring_together, out_schema)
+
+
 def map_values(column: Column | str, func: Callable, return_type: T.DataType | str) -> Column:
     """Apply ``func`` to every value of ``column`` (``None`` for missing), in Arrow batches.
 

@@ -27,8 +27,9 @@ from riskloom.operators.balance import (
     decode_statuses,
     fill_missing,
     link_groups,
+    link_rows,
 )
-from riskloom.operators.custom import grouped_features, map_values, row_features
+from riskloom.operators.custom import grouped_features, map_values, merged_features, row_features
 from riskloom.sources.tables import CreditTables
 
 PROFILE_SCHEMA = (
@@ -38,6 +39,8 @@ PROFILE_SCHEMA = (
 
 MONTHLY_ROW_SCHEMA = "n_rows bigint, median_level double, top_status string, longest_late_run bigint"
 
+STATUS_MIX_SCHEMA = "n_rows bigint, status_entropy double, busiest_month int"
+
 # Readable labels of the monthly status codes.
 STATUS_LABELS = {
     "0": "no days past due",
@@ -94,6 +97,34 @@ def monthly_row_profile(frames: Iterator[pd.DataFrame]) -> dict:
     }
 
 
+class StatusMix:
+    """How mixed an applicant's monthly statuses are, and the month with most rows (the newest of several).
+
+    The state counts rows by status and by month, so it stays small for any number of rows.
+    ``status_entropy`` is in bits: 0 if all statuses are alike.
+    """
+
+    def start(self) -> tuple[Counter, Counter]:
+        return Counter(), Counter()
+
+    def update(self, state: tuple[Counter, Counter], rows: pd.DataFrame) -> tuple[Counter, Counter]:
+        for counts, column in zip(state, (STATUS, MONTH)):
+            counts.update(rows[column].value_counts().to_dict())
+        return state
+
+    def merge(self, state: tuple[Counter, Counter], other: tuple[Counter, Counter]) -> tuple[Counter, Counter]:
+        return state[0] + other[0], state[1] + other[1]
+
+    def finish(self, state: tuple[Counter, Counter]) -> dict:
+        statuses, months = state
+        shares = np.array(sorted(statuses.values())) / max(statuses.total(), 1)
+        return {
+            "n_rows": statuses.total(),
+            "status_entropy": float(-(shares * np.log2(shares)).sum()) + 0.0 if len(shares) else None,
+            "busiest_month": max(months, key=lambda month: (months[month], month), default=None),
+        }
+
+
 def status_label(status: str | None) -> str:
     if status is None:
         return MISSING_LABEL
@@ -135,6 +166,13 @@ def run_custom_monthly_row_features(spark: SparkSession, folder: str) -> DataFra
     )
 
 
+def run_custom_merged_features(spark: SparkSession, folder: str) -> DataFrame:
+    """:class:`StatusMix` of every applicant in ``bureau``."""
+    tables = CreditTables(spark, folder)
+    linked = link_rows(tables.bureau([APPLICANT, CREDIT]), tables.bureau_balance())
+    return merged_features(linked.select(APPLICANT, MONTH, STATUS), APPLICANT, StatusMix(), STATUS_MIX_SCHEMA)
+
+
 def run_custom_per_applicant_features(spark: SparkSession, folder: str) -> DataFrame:
     tables = CreditTables(spark, folder)
     return applicant_profiles(tables.bureau([APPLICANT, CREDIT]), tables.bureau_balance())

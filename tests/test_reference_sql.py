@@ -2,7 +2,7 @@
 
 import pytest
 
-from riskloom.plans import application, behaviour, category_risk, history, portfolio, quality, reference_sql
+from riskloom.plans import application, behaviour, category_risk, custom, history, portfolio, quality, reference_sql
 from tests.compare import assert_frames_match, duckdb_frame
 
 CASES = [
@@ -18,6 +18,7 @@ CASES = [
     ("credit_history_coverage", quality.run_credit_history_coverage, ["SK_ID_CURR"]),
     ("lookback_level_distribution", quality.run_lookback_level_distribution, ["SK_ID_CURR"]),
     ("credit_portfolio_features", portfolio.run_credit_portfolio_features, ["SK_ID_CURR"]),
+    ("custom_merged_features", custom.run_custom_merged_features, ["SK_ID_CURR"]),
     ("delinquency_roll_rates", portfolio.run_delinquency_roll_rates, ["from_level", "to_level"]),
     ("behaviour_training_set", behaviour.run_behaviour_training_set, ["SK_ID_CURR", "MONTHS_BALANCE"]),
     ("category_risk_encoding", category_risk.run_category_risk_encoding, None),

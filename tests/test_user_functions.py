@@ -2,7 +2,8 @@
 
 import pandas as pd
 
-from riskloom.operators.custom import map_values
+from riskloom.operators import custom
+from riskloom.operators.custom import map_values, merged_features
 from riskloom.plans.custom import MONTHLY_ROW_SCHEMA, monthly_row_features, monthly_row_profile
 
 BUREAU = "SK_ID_CURR long, SK_ID_BUREAU long"
@@ -28,6 +29,34 @@ def test_function_gets_whole_numbers_and_padded_rows(spark):
     assert [tuple(r) for r in got.collect()] == [(1, "Int32", 6, 1)]
 
 
+class Spread:
+    """Number, sum and largest distance of values; counts the parts that were merged."""
+
+    def start(self):
+        return []
+
+    def update(self, state, rows):
+        return [*state, *rows["n"].dropna().tolist()]
+
+    def merge(self, state, other):
+        return [*state, *other]
+
+    def finish(self, state):
+        return {"n": len(state), "total": sum(state), "spread": max(state) - min(state) if state else None}
+
+
+def test_merged_aggregate_takes_up_rows_where_they_lie(spark, monkeypatch):
+    monkeypatch.setattr(custom, "HELD_STATES", 2)
+    # One key holds most rows, which lie in all partitions; one has only missing values, and some rows have no key.
+    rows = [("hot", 2**60 + i) for i in range(900)] + [("a", 1), ("a", 5), ("b", None), (None, 3)]
+    table = spark.createDataFrame(rows, "who string, n long").repartition(6)
+    got = merged_features(table, "who", Spread(), "n long, total decimal(38,0), spread long").collect()
+    assert {r["who"]: (r["n"], int(r["total"]), r["spread"]) for r in got} == {
+        "hot": (900, sum(2**60 + i for i in range(900)), 899), "a": (2, 6, 4), "b": (0, 0, None)
+    }
+    assert merged_features(table.limit(0), "who", Spread(), "n long, total decimal(38,0), spread long").count() == 0
+
+
 def test_mapped_values_stay_whole_beside_missing_ones(spark):
     rows = spark.createDataFrame([(2**60 + 1,), (None,)], "n long")
     got = [r[0] for r in rows.select(map_values("n", repr, "string")).collect()]
