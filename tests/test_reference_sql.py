@@ -13,6 +13,9 @@ CASES = [
     ("sentinel_cleaning", application.run_sentinel_cleaning, None),
     ("application_threshold_flags", application.run_application_threshold_flags, None),
     ("applicant_spine", quality.run_applicant_spine, ["SK_ID_CURR"]),
+    ("application_key_audit", quality.run_application_key_audit, ["SK_ID_CURR"]),
+    ("bureau_key_audit", quality.run_bureau_key_audit, ["SK_ID_BUREAU"]),
+    ("recency_position", quality.run_recency_position, ["SK_ID_CURR", "position"]),
     ("orphan_balance_rows", quality.run_orphan_balance_rows, ["SK_ID_BUREAU"]),
     ("balance_duplicate_report", quality.run_balance_duplicate_report, ["SK_ID_BUREAU", "MONTHS_BALANCE"]),
     ("credit_history_coverage", quality.run_credit_history_coverage, ["SK_ID_CURR"]),
