@@ -19,12 +19,13 @@ def application_key_audit(train: DataFrame, test: DataFrame) -> DataFrame:
     """Application ids with more than one row across both tables.
 
     Columns: SK_ID_CURR, n_train_rows, n_test_rows, n_distinct_rows (distinct
-    full rows over the scoring table's columns, NULLs equal), in_both.
+    full rows over the scoring table's columns, NULLs equal), in_both.  A column
+    that the training table lacks is missing in its rows.
     Only rows of repeated ids reach the wide distinct aggregation.
     """
     columns = list(test.columns)
-    rows = train.select(*columns, F.lit(1).alias("_train")).unionByName(
-        test.select(*columns, F.lit(0).alias("_train"))
+    rows = test.withColumn("_train", F.lit(0)).unionByName(
+        train.select(*[c for c in columns if c in train.columns], F.lit(1).alias("_train")), allowMissingColumns=True
     )
     repeated = rows.groupBy(APPLICANT).count().where(F.col("count") > 1).select(APPLICANT)
     candidates = rows.join(repeated, APPLICANT, "left_semi")

@@ -2,7 +2,7 @@
 
 import math
 
-from riskloom.operators.audits import missing_profile
+from riskloom.operators.audits import application_key_audit, missing_profile
 from riskloom.plans.quality import run_approx_history_iqr, run_approx_spine_count, split_statuses
 from tests.compare import duckdb_frame
 
@@ -46,3 +46,9 @@ def test_missing_profile(spark):
     inf = float("inf")
     table = spark.createDataFrame([(1, inf), (0, -inf), (None, -0.0), (3, None), (0, 2.0)], "n long, x double")
     assert {tuple(r) for r in missing_profile(table).collect()} == {("n", 5, 1, 0, 2), ("x", 5, 1, 2, 1)}
+
+
+def test_key_audit_with_a_column_that_only_new_applications_have(spark):
+    train = spark.createDataFrame([(1, 0, "a"), (1, 1, "a"), (2, 0, "b"), (3, 0, "c")], "SK_ID_CURR long, TARGET int, kind string")
+    test = spark.createDataFrame([(2, "b", 5), (4, "d", 5)], "SK_ID_CURR long, kind string, extra int")
+    assert {tuple(r) for r in application_key_audit(train, test).collect()} == {(1, 2, 0, 1, False), (2, 1, 1, 2, True)}
