@@ -2,10 +2,9 @@
 
 Row-level operators produce the linked monthly table exactly as a feature
 author would inspect it.  Aggregating jobs use the compact form instead:
-:func:`balance_groups` counts rows per (credit, month, level) with map-side
-partial aggregation, so one credit holding a large share of all monthly rows
-is collapsed to at most one row per month and level before anything is
-shuffled.
+:func:`balance_groups` counts rows per (credit, month, level), so one credit
+holding a large share of all monthly rows is collapsed to at most one row per
+month and level before it is joined or sorted.
 """
 
 from __future__ import annotations
@@ -80,19 +79,30 @@ def validated_month_filter(min_month: int):
     return raw_month_filter(min_month) | dropped_but_checked
 
 
+def monthly_levels(balance: DataFrame, min_month: int | None = None) -> DataFrame:
+    """Filled, decoded monthly rows with the columns of :func:`balance_groups`, not counted yet.
+
+    ``min_month`` drops months older than it (their status codes are still validated).
+    """
+    rows = balance.select(CREDIT, MONTH, STATUS)
+    if min_month is not None:
+        rows = rows.where(validated_month_filter(min_month))
+    return decode_statuses(fill_missing(rows)).select(
+        CREDIT, MONTH, LEVEL, F.lit(1).cast("long").alias("n_rows"), F.col(UNKNOWN).cast("long").alias("n_unknown")
+    )
+
+
 def balance_groups(balance: DataFrame, min_month: int | None = None) -> DataFrame:
     """Filled, decoded monthly rows counted per (credit, month, level).
 
     Columns: SK_ID_BUREAU, MONTHS_BALANCE, level, ``n_rows`` and ``n_unknown``.
     ``min_month`` drops months older than it before aggregation (their status
-    codes are still validated).
+    codes are still validated).  Few months repeat, so counting before the shuffle
+    would hold nearly every row of a file in memory; rows are dealt by credit
+    first, which also serves the join with the credits' owners.
     """
-    rows = balance.select(CREDIT, MONTH, STATUS)
-    if min_month is not None:
-        rows = rows.where(validated_month_filter(min_month))
-    decoded = decode_statuses(fill_missing(rows))
-    return decoded.groupBy(CREDIT, MONTH, LEVEL).agg(
-        F.count(F.lit(1)).alias("n_rows"), F.sum(UNKNOWN).cast("long").alias("n_unknown")
+    return monthly_levels(balance, min_month).repartition(CREDIT).groupBy(CREDIT, MONTH, LEVEL).agg(
+        F.sum("n_rows").alias("n_rows"), F.sum("n_unknown").alias("n_unknown")
     )
 
 
@@ -101,14 +111,15 @@ def credit_owners(bureau: DataFrame) -> DataFrame:
     return bureau.select(APPLICANT, CREDIT)
 
 
-def link_groups(owners: DataFrame, groups: DataFrame) -> DataFrame:
+def link_groups(owners: DataFrame, groups: DataFrame, keep_unmatched: bool = True) -> DataFrame:
     """Attach monthly groups to every bureau row of their credit.
 
     A credit listed ``k`` times yields each of its months ``k`` times.  A
     bureau row whose credit has no monthly rows keeps one padded row with
-    missing month and level.  Monthly groups of unlisted credits are dropped.
+    missing month and level, unless ``keep_unmatched`` is false.  Monthly groups of
+    unlisted credits are dropped.
     """
-    joined = owners.join(groups, CREDIT, "left")
+    joined = owners.join(groups, CREDIT, "left" if keep_unmatched else "inner")
     return joined.select(
         APPLICANT,
         CREDIT,

@@ -1,16 +1,17 @@
 """Look-back statistics, recency trends and period fractions of monthly levels.
 
-The input is a compact linked table: one row per (entity, credit, month,
-level) with a row count (see :mod:`riskloom.operators.balance`).  Work is
-done in two aggregation levels so that no task ever holds more than one
-entity-month, however many rows a single credit or applicant has:
+Statistics come from sums that add up: monthly rows are summed per credit for all
+look-backs at once, and the sums of an entity's credits are added.  Nothing is
+kept by month, so little is shuffled.
 
-1. per (entity, month): counts, power sums of the level, unknown-flag sums,
-   extremes, and the part of the trend's ``sum(x*y)`` that falls inside the
+Only trends need the order of the rows.  They start from a compact linked table,
+one row per (entity, credit, month, level) with a row count (see
+:mod:`riskloom.operators.balance`), in two steps:
+
+1. per (entity, month): the part of the trend's ``sum(x*y)`` that falls inside the
    month (a window ordered by credit and level within the month);
 2. per entity: a window over at most one row per month adds the rows of all
-   newer months to each month's positions, then one aggregate computes every
-   look-back at once with conditional sums.
+   newer months to each month's positions.
 
 Positions number an entity's rows 0, 1, 2, ... in order of month descending,
 credit ascending, level ascending.  Every look-back ``month >= -P`` is a
@@ -55,7 +56,8 @@ def month_summary(linked: DataFrame, key: str) -> DataFrame:
     ``n_rows`` and ``n_unknown``.  Padded groups (missing month) form their
     own month row with ``n_levels = 0``.  ``xy_within`` is the sum of
     ``position_in_month * level`` over the month's rows, where rows are
-    ordered by credit then level.
+    ordered by credit then level.  Rows are dealt by key once, for this and
+    for what follows by key.
     """
     within = Window.partitionBy(key, MONTH).orderBy(CREDIT, LEVEL).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
@@ -64,10 +66,14 @@ def month_summary(linked: DataFrame, key: str) -> DataFrame:
     c, lv = "CAST(n_rows AS DECIMAL(38,0))", f"CAST({LEVEL} AS DECIMAL(38,0))"
     n, lvl = "n_rows", f"CAST({LEVEL} AS BIGINT)"
     return (
-        linked.select("*", before)
+        linked.repartition(key)
+        .select("*", before)
         .withColumn(
             "xy_within",
-            F.expr(f"CAST({lv} * ({c} * CAST(before AS {DECIMAL}) + CAST({c} * ({c} - 1) / 2 AS {DECIMAL})) AS {DECIMAL})"),
+            F.expr(
+                f"CASE WHEN {LEVEL} = 0 THEN CAST(0 AS {DECIMAL}) ELSE "
+                f"CAST({lv} * ({c} * CAST(before AS {DECIMAL}) + CAST({c} * ({c} - 1) / 2 AS {DECIMAL})) AS {DECIMAL}) END"
+            ),
         )
         .groupBy(key, MONTH)
         .agg(
@@ -85,15 +91,69 @@ def month_summary(linked: DataFrame, key: str) -> DataFrame:
     )
 
 
+def every_period(periods: Sequence[int | None], trend_periods: Sequence[int] = ()) -> list[int | None]:
+    """The look-backs of statistics and trends, each once, in the order that numbers their sums."""
+    if None in trend_periods:
+        raise ValueError("a trend needs a finite look-back")
+    return list(dict.fromkeys([*periods, *trend_periods]))
+
+
+#: Sums of a look-back by name, as aggregates of counted monthly rows.
+_SUMS = {
+    "rows": ("sum", "n_rows"),
+    "n": ("sum", f"CASE WHEN {LEVEL} IS NOT NULL THEN n_rows ELSE 0L END"),
+    **{f"s{k}": ("sum", " * ".join(["n_rows"] + [f"CAST({LEVEL} AS BIGINT)"] * k)) for k in (1, 2, 3, 4)},
+    "u": ("sum", "n_unknown"),
+    "min": ("min", LEVEL),
+    "max": ("max", LEVEL),
+}
+
+
+def _in_period(period: int | None, expr: str) -> str:
+    return expr if period is None else f"CASE WHEN {MONTH} >= {-period} THEN {expr} END"
+
+
+def lookback_sums(rows: DataFrame, key: str, periods: Sequence[int | None]) -> DataFrame:
+    """Per key, the sums that the statistics of each look-back are made of, named ``p{i}_{sum}``.
+
+    ``rows`` needs columns key, MONTHS_BALANCE, level, ``n_rows`` and ``n_unknown``.  The sums
+    add up, so no row needs to meet the others of its month.  A sum without rows is missing.
+    """
+    aggs = [
+        F.expr(f"{agg}({_in_period(p, expr)})").alias(f"p{i}_{name}")
+        for i, p in enumerate(periods) for name, (agg, expr) in _SUMS.items()
+    ]
+    return rows.groupBy(key).agg(*aggs) if aggs else rows.select(key).distinct()
+
+
+def added_sums(sums: DataFrame, key: str, periods: Sequence[int | None], trend_periods: Sequence[int] = ()) -> DataFrame:
+    """The sums of :func:`lookback_sums`, and of :func:`trend_products`, of all rows of a key added up."""
+    names = [(agg, f"p{i}_{name}") for i in range(len(periods)) for name, (agg, _) in _SUMS.items()]
+    names += [("sum", f"xy_{p}") for p in trend_periods]
+    return sums.groupBy(key).agg(*[F.expr(f"{agg}({name})").alias(name) for agg, name in names])
+
+
+def trend_products(months: DataFrame, key: str, periods: Sequence[int]) -> DataFrame:
+    """Per key, ``xy_{period}``: the sum of position times level, from a :func:`month_summary` table."""
+    newest_first = Window.partitionBy(key).orderBy(F.col(MONTH).desc_nulls_last()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    before_month = (F.sum("n_levels").over(newest_first) - F.col("n_levels")).alias("before_month")
+    products = months.select("*", before_month).withColumn(
+        "xy", F.expr(f"CAST(xy_within + CAST(s1 AS {DECIMAL}) * CAST(before_month AS {DECIMAL}) AS {DECIMAL})")
+    )
+    return products.groupBy(key).agg(*[F.expr(f"sum({_in_period(p, 'xy')})").alias(f"xy_{p}") for p in periods])
+
+
 def lookback_summary(
-    months: DataFrame,
+    summary: DataFrame,
     key: str,
     periods: Sequence[int | None],
     trend_periods: Sequence[int] = (),
     degenerate: str = "zero",
     aggregates: dict[str, Sequence[str]] | None = None,
 ) -> DataFrame:
-    """Per-key look-back statistics from a :func:`month_summary` table.
+    """Per-key look-back statistics from the sums of :func:`every_period`, one row per key.
 
     For each period P (``None`` = whole history) and each requested aggregate
     the output has ``{prefix}{column}_{aggregate}``; for each trend period
@@ -106,38 +166,9 @@ def lookback_summary(
         unknown = [a for a in aggs if a not in KNOWN_AGGREGATES]
         if unknown:
             raise ValueError(f"unknown aggregates for {column}: {unknown}")
-    for p in trend_periods:
-        if p is None:
-            raise ValueError("a trend needs a finite look-back")
-    newest_first = Window.partitionBy(key).orderBy(F.col(MONTH).desc_nulls_last()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    before_month = (F.sum("n_levels").over(newest_first) - F.col("n_levels")).alias("before_month")
-    months = months.select("*", before_month).withColumn(
-        "xy", F.expr(f"CAST(xy_within + CAST(s1 AS {DECIMAL}) * CAST(before_month AS {DECIMAL}) AS {DECIMAL})")
-    )
-    all_periods = list(dict.fromkeys(list(periods) + list(trend_periods)))
-    aggs: list[Column] = []
-    for i, p in enumerate(all_periods):
-        pred = "TRUE" if p is None else f"coalesce({MONTH} >= {-p}, FALSE)"
-
-        def cond(expr: str, agg: str = "sum", zero: bool = True) -> Column:
-            inner = f"{agg}(CASE WHEN {pred} THEN {expr} END)"
-            return F.expr(f"coalesce({inner}, 0L)" if zero else inner)
-
-        aggs += [
-            cond("n_rows").alias(f"p{i}_rows"),
-            cond("n_levels").alias(f"p{i}_n"),
-            cond("s1").alias(f"p{i}_s1"),
-            cond("s2").alias(f"p{i}_s2"),
-            cond("s3").alias(f"p{i}_s3"),
-            cond("s4").alias(f"p{i}_s4"),
-            cond("n_unknown").alias(f"p{i}_u"),
-            cond("min_level", "min", False).alias(f"p{i}_min"),
-            cond("max_level", "max", False).alias(f"p{i}_max"),
-            cond("xy", "sum", False).alias(f"p{i}_xy"),
-        ]
-    summary = months.groupBy(key).agg(*aggs)
+    all_periods = every_period(periods, trend_periods)
+    added = [f"p{i}_{name}" for i in range(len(all_periods)) for name, (agg, _) in _SUMS.items() if agg == "sum"]
+    summary = summary.withColumns({name: F.coalesce(name, F.lit(0).cast("long")) for name in added})
 
     # Stage the expensive exact terms as columns so each is computed once.
     terms: dict[str, str] = {}
@@ -146,7 +177,7 @@ def lookback_summary(
         if p in periods:
             terms.update(moment_terms(f"{q}n", f"{q}s1", f"{q}s2", f"{q}s3", f"{q}s4", q))
         if p in trend_periods:
-            terms.update(slope_terms(f"{q}n", f"{q}s1", f"{q}xy", q))
+            terms.update(slope_terms(f"{q}n", f"{q}s1", f"xy_{p}", q))
     staged = summary.select("*", *[F.expr(sql).alias(name) for name, sql in terms.items()])
 
     out: list[Column] = [F.col(key)]
@@ -156,7 +187,7 @@ def lookback_summary(
         out += statistic_columns(f"p{i}_", period_prefix(p), aggregates, degenerate)
     for p in trend_periods:
         q = f"p{all_periods.index(p)}_"
-        out.append(F.expr(recency_slope(f"{q}n", f"{q}s1", f"{q}xy", q)).alias(trend_name(p)))
+        out.append(F.expr(recency_slope(f"{q}n", f"{q}s1", f"xy_{p}", q)).alias(trend_name(p)))
     return staged.select(*out)
 
 

@@ -5,10 +5,10 @@ the delinquency level and the unknown-status flag over the last 6 and 12
 months, the 6-month recency trend, and the eight 6-by-12 fractions.
 
 Plan shape (see :mod:`riskloom.operators.lookback`): the monthly table is
-pruned to the longest finite look-back at the scan, counted per (credit,
-month, level) with map-side combining, joined to the credits' owners, then
-aggregated per (applicant, month) and per applicant.  Apart from the small
-owner join, every shuffle moves pre-aggregated rows.
+pruned to the longest finite look-back at the scan and summed per credit with
+map-side combining; the sums are joined to the credits' owners and added per
+applicant.  Trends depend on the order of the rows, so the months that they
+cover are also counted, joined and numbered by applicant.
 """
 
 from __future__ import annotations
@@ -28,15 +28,20 @@ from riskloom.operators.balance import (
     balance_groups,
     credit_owners,
     link_groups,
+    monthly_levels,
 )
 from riskloom.operators.lookback import (
     LEVEL_AGGREGATES,
     UNKNOWN_AGGREGATES,
+    added_sums,
+    every_period,
     fraction_columns,
     lookback_summary,
+    lookback_sums,
     month_summary,
     period_prefix,
     trend_name,
+    trend_products,
     with_period_fractions,
 )
 from riskloom.sources.tables import CreditTables
@@ -77,10 +82,10 @@ def applicant_history_stats(
     dropped before aggregation; their status codes are still decoded, so an
     undecodable code anywhere fails the job.
     """
-    all_periods = list(periods) + list(trend_periods)
-    min_month = -max(all_periods) if _finite(all_periods) else None
-    groups = balance_groups(balance, min_month)
-    return stats_from_groups(credit_owners(bureau), groups, periods, trend_periods, degenerate, aggregates)
+    wanted = every_period(periods, trend_periods)
+    rows = monthly_levels(balance, -max(wanted) if _finite(wanted) else None)
+    recent = balance_groups(balance, -max(trend_periods)) if trend_periods else None
+    return _owner_stats(credit_owners(bureau), rows, recent, periods, trend_periods, degenerate, aggregates)
 
 
 def stats_from_groups(
@@ -92,9 +97,30 @@ def stats_from_groups(
     aggregates: dict[str, Sequence[str]] | None = None,
 ) -> DataFrame:
     """Look-back statistics from owner rows and counted monthly groups (see ``balance_groups``)."""
-    linked = link_groups(owners, groups)
-    months = month_summary(linked, APPLICANT)
-    return lookback_summary(months, APPLICANT, periods, trend_periods, degenerate, aggregates)
+    recent = groups.where(F.col(MONTH) >= -max(trend_periods)) if trend_periods else None
+    return _owner_stats(owners, groups, recent, periods, trend_periods, degenerate, aggregates)
+
+
+def _owner_stats(
+    owners: DataFrame,
+    rows: DataFrame,
+    recent: DataFrame | None,
+    periods: Sequence[int | None],
+    trend_periods: Sequence[int],
+    degenerate: str,
+    aggregates: dict[str, Sequence[str]] | None,
+) -> DataFrame:
+    """Statistics from the sums of each credit's ``rows``, trends from ``recent``, the counted months that they cover."""
+    wanted = every_period(periods, trend_periods)
+    sums = owners.join(lookback_sums(rows, CREDIT, wanted), CREDIT, "left").drop(CREDIT)
+    # A credit without months counts as one row without level in the whole history.
+    padded = {f"p{i}_rows": F.coalesce(f"p{i}_rows", F.lit(1).cast("long")) for i, p in enumerate(wanted) if p is None}
+    sums = sums.withColumns(padded) if padded else sums
+    if recent is not None:
+        months = month_summary(link_groups(owners, recent, keep_unmatched=False), APPLICANT)
+        sums = sums.unionByName(trend_products(months, APPLICANT, trend_periods), allowMissingColumns=True)
+    summary = added_sums(sums, APPLICANT, wanted, trend_periods)
+    return lookback_summary(summary, APPLICANT, periods, trend_periods, degenerate, aggregates)
 
 
 def credit_history_stats(
@@ -107,18 +133,8 @@ def credit_history_stats(
     One row per distinct SK_ID_BUREAU of ``balance``, whether or not a bureau
     row lists it.
     """
-    min_month = -max(periods) if _finite(periods) else None
-    groups = balance_groups(balance, min_month)
-    every_credit = balance.select(CREDIT).distinct().select(
-        CREDIT,
-        F.lit(None).cast("int").alias(MONTH),
-        F.lit(None).cast("int").alias(LEVEL),
-        F.lit(0).cast("long").alias("n_rows"),
-        F.lit(0).cast("long").alias("n_unknown"),
-    )
-    linked = groups.unionByName(every_credit)
-    months = month_summary(linked, CREDIT)
-    return lookback_summary(months, CREDIT, periods, (), degenerate)
+    sums = lookback_sums(monthly_levels(balance), CREDIT, periods)
+    return lookback_summary(sums, CREDIT, periods, (), degenerate)
 
 
 def history_feature_table(
@@ -215,7 +231,7 @@ def run_lookback_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_period_fractions(spark: SparkSession, folder: str) -> DataFrame:
     bureau, balance = _bureau_inputs(spark, folder)
-    table = history_feature_table(bureau, balance)
+    table = history_feature_table(bureau, balance, trend_periods=())
     names = [name for name, _, _ in fraction_columns(table.columns, 6, 12)]
     return table.select(APPLICANT, *names)
 

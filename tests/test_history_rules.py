@@ -142,3 +142,12 @@ def test_per_credit_stats_include_unlisted_credits(spark, tables):
     assert rows[99]["last_6_bureau_balance_dpd_level_sum"] == 5
     assert rows[40]["last_12_bureau_balance_dpd_level_sum"] == 0
     assert stat_columns((6,))[0] == "last_6_bureau_balance_dpd_level_sum"
+
+
+def test_statistics_shuffle_no_months(spark, capfd):
+    bureau = spark.createDataFrame([(1, 10)], "SK_ID_CURR long, SK_ID_BUREAU long")
+    balance = spark.createDataFrame([(10, -1, "1")], "SK_ID_BUREAU long, MONTHS_BALANCE int, STATUS string")
+    for stats in (credit_history_stats(balance), applicant_history_stats(bureau, balance, (None,)), applicant_history_stats(bureau, balance)):
+        stats.explain()
+        shuffles = [line for line in capfd.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
+        assert shuffles and not any("MONTHS_BALANCE" in line for line in shuffles)
