@@ -11,8 +11,8 @@ Four entry points for logic the built-in expressions cannot state:
   one Python worker.
 * :func:`row_features` runs a function on all the actual rows of each entity,
   repeats included, handed over in order and in pieces.
-* :func:`merged_features` runs an aggregate that can merge partial results: rows are
-  taken up where they lie, so one entity's rows may be spread over all tasks.
+* :func:`merged_features` runs an aggregate that can merge partial results, so the rows
+  of a very large entity may be spread over several tasks.
 * :func:`map_values` applies a function to every value of a column, missing
   values included, in Arrow batches.
 
@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import pickle
 import sys
+from bisect import bisect_right
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 from typing import Any, Protocol
@@ -71,6 +72,74 @@ def _ship_by_value(func: Callable) -> None:
             cloudpickle.register_pickle_by_value(module)
 
 
+def _same(one: pa.Table, other: pa.Table) -> bool:
+    """Whether the first rows of two tables are alike."""
+    return pa.concat_tables([one.slice(0, 1), other.slice(0, 1)]).group_by(one.column_names).aggregate([]).num_rows == 1
+
+
+def _runs(rows: pa.Table, keys: Sequence[str]) -> np.ndarray:
+    """Where each run of rows with equal keys starts, and where the last one ends."""
+    changed = np.zeros(len(rows), dtype=bool)
+    changed[:1] = True
+    for key in keys:
+        codes = rows[key].combine_chunks().dictionary_encode(null_encoding="encode").indices.to_numpy()
+        changed[1:] |= codes[1:] != codes[:-1]
+    return np.append(np.flatnonzero(changed), len(rows))
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Tables of whole groups, and where their groups start and end, from batches in which the rows of a group follow each other."""
+    held: list[pa.Table] = []
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        if len(rows) == 0:
+            continue
+        starts = _runs(rows, keys)
+        if held and len(starts) == 2 and _same(held[0].select(keys), rows.select(keys)):
+            held.append(rows)
+            continue
+        if len(starts) > 2 or held:
+            # The last group may go on in the next batch.
+            whole = pa.concat_tables([*held, rows.slice(0, starts[-2])]).combine_chunks()
+            yield whole, _runs(whole, keys)
+        held = [rows.slice(starts[-2])]
+    if held:
+        whole = pa.concat_tables(held).combine_chunks()
+        yield whole, _runs(whole, keys)
+
+
+def _group_frames(rows: pa.Table, ends: np.ndarray) -> Iterator[pd.DataFrame]:
+    """Each group as a frame of its own, the whole-number columns without missing values in it as whole numbers.
+
+    Groups that lack values in the same columns are converted together, which is much faster than one by one.
+    """
+    sizes = np.diff(ends)
+    missing = [np.logical_or.reduceat(column.is_null().to_numpy(), ends[:-1]) for column in rows.columns]
+    kinds, kind = np.unique(np.column_stack(missing), axis=0, return_inverse=True)
+    for number in range(len(kinds)):
+        alike = kind.ravel() == number
+        frame = rows.filter(pa.array(np.repeat(alike, sizes))).to_pandas(use_threads=False)
+        last = np.cumsum(sizes[alike]).tolist()
+        for start, end in zip([0, *last], last):
+            yield frame.iloc[start:end].reset_index(drop=True)
+
+
+def _for_each_group(df: DataFrame, keys: Sequence[str], func: Callable[[pa.Table, np.ndarray], Iterator[dict]], schema: T.StructType) -> DataFrame:
+    """The records that ``func`` makes of tables of whole groups.
+
+    Many small groups come in one table: handing each over on its own would take longer than most functions.
+    """
+    arrow_schema = to_arrow_schema(schema)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, ends in _whole_groups(batches, keys):
+            records = list(func(rows, ends))
+            columns = [pa.array([r.get(f.name) for r in records], f.type, from_pandas=True) for f in arrow_schema]
+            yield pa.RecordBatch.from_arrays(columns, schema=arrow_schema)
+
+    return df.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(apply, schema)
+
+
 def grouped_features(
     df: DataFrame,
     keys: Sequence[str],
@@ -89,17 +158,20 @@ def grouped_features(
     """
     keys, columns = list(keys), list(columns)
     no_null_key = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+    rows = df.where(no_null_key)
+    if weight:
+        # Counted rows hardly shrink any more: dealing them by key serves the sum and the function.
+        rows = rows.repartition(*keys)
     multiplicity = F.sum(weight) if weight else F.count(F.lit(1))
-    compact = df.where(no_null_key).groupBy(*keys, *columns).agg(multiplicity.cast("long").alias(WEIGHT))
+    compact = rows.groupBy(*keys, *columns).agg(multiplicity.cast("long").alias(WEIGHT))
     _ship_by_value(func)
     out_schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    names = out_schema.fieldNames()
 
-    def apply(pdf: pd.DataFrame) -> pd.DataFrame:
-        record = func(pdf)
-        return pd.DataFrame([[record.get(n) for n in names]], columns=names)
+    def each(rows: pa.Table, ends: np.ndarray) -> Iterator[dict]:
+        for frame in _group_frames(rows, ends):
+            yield func(frame)
 
-    return compact.groupBy(*keys).applyInPandas(apply, out_schema)
+    return _for_each_group(compact, keys, each, out_schema)
 
 
 def row_features(
@@ -122,35 +194,45 @@ def row_features(
     _ship_by_value(func)
     key_type = counted.schema[key].dataType.simpleString()
     out_schema = T.StructType.fromDDL(f"`{key}` {key_type}, {schema}")
-    arrow_schema = to_arrow_schema(out_schema)
 
-    def apply(group_key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by(list(order))
-        ends = np.cumsum(rows[WEIGHT].to_numpy())
-        rows = rows.drop_columns([WEIGHT])
+    def each(rows: pa.Table, ends: np.ndarray) -> Iterator[dict]:
+        names = rows[key].take(pa.array(ends[:-1])).to_pylist()
+        number = np.repeat(np.arange(len(names)), np.diff(ends))
+        rows = rows.append_column("_group", pa.array(number)).sort_by([("_group", "ascending"), *order])
+        last = np.cumsum(rows[WEIGHT].to_numpy())
+        rows = rows.drop_columns([WEIGHT, "_group"])
+        bounds = np.append(0, last[ends[1:] - 1]).tolist()
 
-        def frames() -> Iterator[pd.DataFrame]:
-            for start in range(0, int(ends[-1]), chunk):
-                numbers = np.arange(start, min(start + chunk, int(ends[-1])))
-                yield rows.take(pa.array(np.searchsorted(ends, numbers, side="right"))).to_pandas(types_mapper=_WHOLE.get)
+        def repeated(start: int, end: int) -> pd.DataFrame:
+            places = np.searchsorted(last, np.arange(start, end), side="right")
+            return rows.take(pa.array(places)).to_pandas(types_mapper=_WHOLE.get, use_threads=False)
 
-        return pa.Table.from_pylist([{key: group_key[0].as_py(), **func(frames())}], schema=arrow_schema)
+        # Groups are repeated together up to ``chunk`` rows, larger ones piece by piece.
+        ready, first = None, 0
+        for i, (start, end) in enumerate(zip(bounds[:-1], bounds[1:])):
+            if end - start > chunk:
+                frames = (repeated(at, min(at + chunk, end)) for at in range(start, end, chunk))
+            else:
+                if ready is None or end > first + len(ready):
+                    ready, first = repeated(start, bounds[bisect_right(bounds, start + chunk) - 1]), start
+                frames = iter([ready.iloc[start - first : end - first].reset_index(drop=True)])
+            yield {key: names[i], **func(frames)}
 
-    return counted.groupBy(key).applyInArrow(apply, out_schema)
+    return _for_each_group(counted, [key], each, out_schema)
 
 
 def merged_features(df: DataFrame, key: str, aggregate: MergingAggregate, schema: str) -> DataFrame:
     """One output row per key with the record that ``aggregate`` makes of the key's rows.
 
-    Tasks take up the rows they hold before anything is shuffled; only states travel, and
-    those of one key are merged.  Rows without key are left out.  ``schema`` declares the
+    A key's rows are brought together, so that most keys need few updates; partitions that
+    get too large are divided over several tasks, and the states of one key are merged.  Rows without key are left out.  ``schema`` declares the
     record without the key.
     """
     _ship_by_value(type(aggregate))
     key_type = df.schema[key].dataType.simpleString()
     state_schema = T.StructType.fromDDL(f"`{key}` {key_type}, state binary")
     out_schema = T.StructType.fromDDL(f"`{key}` {key_type}, {schema}")
-    arrow_states, arrow_out = to_arrow_schema(state_schema), to_arrow_schema(out_schema)
+    arrow_states = to_arrow_schema(state_schema)
 
     def take_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         states = {}
@@ -161,19 +243,23 @@ def merged_features(df: DataFrame, key: str, aggregate: MergingAggregate, schema
             return pa.RecordBatch.from_pylist(rows, schema=arrow_states)
 
         for batch in batches:
-            for value, rows in batch.to_pandas(types_mapper=_WHOLE.get).groupby(key, sort=False):
-                states[value] = aggregate.update(states[value] if value in states else aggregate.start(), rows)
+            table = pa.Table.from_batches([batch]).sort_by(key)
+            ends, frame = _runs(table, [key]), table.to_pandas(types_mapper=_WHOLE.get)
+            for value, start, end in zip(table[key].take(pa.array(ends[:-1])).to_pylist(), ends[:-1], ends[1:]):
+                states[value] = aggregate.update(states[value] if value in states else aggregate.start(), frame.iloc[start:end])
             if len(states) >= HELD_STATES:
                 yield packed()
         if states:
             yield packed()
 
-    def bring_together(group_key: tuple[pa.Scalar, ...], parts: pa.Table) -> pa.Table:
-        state = reduce(aggregate.merge, (pickle.loads(part.as_py()) for part in parts["state"]))
-        return pa.Table.from_pylist([{key: group_key[0].as_py(), **aggregate.finish(state)}], schema=arrow_out)
+    def bring_together(parts: pa.Table, ends: np.ndarray) -> Iterator[dict]:
+        for start, end in zip(ends[:-1].tolist(), ends[1:].tolist()):
+            state = reduce(aggregate.merge, (pickle.loads(part.as_py()) for part in parts["state"].slice(start, end - start)))
+            yield {key: parts[key][start].as_py(), **aggregate.finish(state)}
 
-    states = df.where(F.col(key).isNotNull()).mapInArrow(take_up, state_schema)
-    return states.groupBy(key).applyInArrow(bring_together, out_schema)
+    together = df.where(F.col(key).isNotNull()).hint("rebalance", key).sortWithinPartitions(key)
+    states = together.mapInArrow(take_up, state_schema)
+    return _for_each_group(states, [key], bring_together, out_schema)
 
 
 def map_values(column: Column | str, func: Callable, return_type: T.DataType | str) -> Column:

@@ -56,18 +56,25 @@ MISSING_LABEL = "status missing"
 OTHER_LABEL = "unrecognised status"
 
 
+def _present(values: pd.Series) -> list:
+    """The values that are not missing; for few values this is much faster than ``value_counts``."""
+    found = values.array
+    return found[~found.isna()].tolist()
+
+
 def delinquency_profile(rows: pd.DataFrame) -> dict:
     """Summarise one applicant's monthly rows (weighted by ``n_rows``)."""
-    with_month = rows[rows[MONTH].notna()]
-    total = int(with_month["n_rows"].sum())
-    late = with_month[with_month[LEVEL] > 0]
+    credits, months, levels, counts = (rows[c].to_numpy() for c in (CREDIT, MONTH, LEVEL, "n_rows"))
+    known = ~np.isnan(months)
+    late = known & (levels > 0)
+    total = int(counts[known].sum())
     return {
         APPLICANT: int(rows[APPLICANT].iloc[0]),
         "n_month_rows": total,
-        "n_credits_with_months": int(with_month[CREDIT].nunique()),
-        "worst_level": None if with_month.empty else int(with_month[LEVEL].max()),
-        "latest_delinquent_month": None if late.empty else int(late[MONTH].max()),
-        "delinquent_share": None if total == 0 else float(late["n_rows"].sum()) / total,
+        "n_credits_with_months": len(set(credits[known].tolist())),
+        "worst_level": int(levels[known].max()) if known.any() else None,
+        "latest_delinquent_month": int(months[late].max()) if late.any() else None,
+        "delinquent_share": None if total == 0 else float(counts[late].sum()) / total,
     }
 
 
@@ -77,9 +84,10 @@ def monthly_row_profile(frames: Iterator[pd.DataFrame]) -> dict:
     levels, statuses = Counter(), Counter()
     for rows in frames:
         n_rows += len(rows)
-        levels.update(rows[LEVEL].value_counts().to_dict())
-        statuses.update(rows[STATUS].value_counts().to_dict())
-        breaks = np.flatnonzero(~(rows[LEVEL] > 0).fillna(False).to_numpy(dtype=bool))
+        found = rows[LEVEL].to_numpy(dtype=float, na_value=np.nan)
+        levels.update(found[~np.isnan(found)].tolist())
+        statuses.update(_present(rows[STATUS]))
+        breaks = np.flatnonzero(~(found > 0))
         if len(breaks):
             longest = max(longest, run + int(breaks[0]), int(np.diff(breaks).max(initial=1)) - 1)
             run = len(rows) - 1 - int(breaks[-1])
@@ -109,7 +117,7 @@ class StatusMix:
 
     def update(self, state: tuple[Counter, Counter], rows: pd.DataFrame) -> tuple[Counter, Counter]:
         for counts, column in zip(state, (STATUS, MONTH)):
-            counts.update(rows[column].value_counts().to_dict())
+            counts.update(_present(rows[column]))
         return state
 
     def merge(self, state: tuple[Counter, Counter], other: tuple[Counter, Counter]) -> tuple[Counter, Counter]:
@@ -144,10 +152,10 @@ def monthly_row_features(
     """Run ``func`` on all linked monthly rows of each applicant in ``bureau``.
 
     The rows are those of :func:`riskloom.operators.balance.link_rows`, padded
-    rows of credits without months included; they are counted before they are
-    shuffled.  An undecodable status fails the job.
+    rows of credits without months included; they are counted by credit before they
+    are dealt by applicant.  An undecodable status fails the job.
     """
-    months = decode_statuses(fill_missing(balance.select(CREDIT, MONTH, STATUS)))
+    months = decode_statuses(fill_missing(balance.select(CREDIT, MONTH, STATUS))).repartition(CREDIT)
     counted = months.groupBy(CREDIT, MONTH, STATUS, LEVEL, UNKNOWN).agg(F.count(F.lit(1)).alias("_months"))
     owners = credit_owners(bureau).groupBy(APPLICANT, CREDIT).agg(F.count(F.lit(1)).alias("_listed"))
     linked = owners.join(counted, CREDIT, "left").select(

@@ -3,7 +3,7 @@
 import pandas as pd
 
 from riskloom.operators import custom
-from riskloom.operators.custom import map_values, merged_features
+from riskloom.operators.custom import grouped_features, map_values, merged_features, row_features
 from riskloom.plans.custom import MONTHLY_ROW_SCHEMA, monthly_row_features, monthly_row_profile
 
 BUREAU = "SK_ID_CURR long, SK_ID_BUREAU long"
@@ -61,3 +61,31 @@ def test_mapped_values_stay_whole_beside_missing_ones(spark):
     rows = spark.createDataFrame([(2**60 + 1,), (None,)], "n long")
     got = [r[0] for r in rows.select(map_values("n", repr, "string")).collect()]
     assert sorted(got) == ["1152921504606846977", "None"]
+
+
+def test_small_groups_come_whole_and_many_at_a_time(spark):
+    def seen(rows):
+        return {"k": rows["k"].iloc[0], "n": int(rows["n_rows"].sum()), "kind": str(rows["v"].dtype), "first": int(rows.index[0])}
+
+    # Groups of 1 to 50 rows lie across the batches of 7 rows; every third one lacks a value.
+    rows = [(f"k{i}", None if i % 3 == 0 and j == 0 else 2**60 + j) for i in range(50) for j in range(i + 1)] + [(None, 1)]
+    table = spark.createDataFrame(rows, "k string, v long")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        got = grouped_features(table, ["k"], ["v"], seen, "k string, n long, kind string, first long").collect()
+        listed = row_features(
+            table.groupBy("k", "v").count().withColumnRenamed("count", "n_rows"), "k", [("v", "descending")],
+            lambda frames: {"n": sum(len(frame) for frame in frames)}, "n long", chunk=20,
+        ).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert {r["k"]: (r["n"], r["kind"], r["first"]) for r in got} == {
+        f"k{i}": (i + 1, "float64" if i % 3 == 0 else "int64", 0) for i in range(50)
+    }
+    assert {r["k"]: r["n"] for r in listed} == {None: 1, **{f"k{i}": i + 1 for i in range(50)}}
+
+
+def test_functions_do_not_get_groups_one_at_a_time(spark, capfd):
+    table = spark.range(10).selectExpr("id as k", "id as v")
+    grouped_features(table, ["k"], ["v"], lambda rows: {"k": int(rows["k"].iloc[0])}, "k long").explain()
+    assert "FlatMapGroups" not in capfd.readouterr().out
