@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.operators.balance import APPLICANT, CREDIT, LEVEL, MONTH, in_lookback
-from riskloom.operators.lookback import month_summary, period_prefix
+from riskloom.operators.lookback import period_prefix
+from riskloom.sources.workspace import fresh_folder
 
 # Rows generated per task slice when expanding a counted group back into rows.
 EXPANSION_CHUNK = 1_000_000
@@ -105,41 +106,33 @@ def rank_quantiles(linked: DataFrame, key: str = APPLICANT, quantiles=(0.25, 0.5
 def expand_counts(df: DataFrame, count: str, index: str = "_i", chunk: int = EXPANSION_CHUNK) -> DataFrame:
     """Turn each row with ``count = c`` into ``c`` rows numbered ``index = 0..c-1``.
 
-    Large counts are first split into chunks that are hash-distributed over
-    tasks, so one heavy group is expanded by many tasks.
+    Counts above ``chunk`` are split and dealt over tasks, so one heavy group is
+    expanded by many tasks; all others are expanded where they lie.  ``df`` is read
+    twice, so it should be a stored table.
     """
-    chunked = df.withColumn(
-        "_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col(count) - 1) / chunk).cast("long")))
-    )
-    spread = chunked.repartition(*[F.col(c) for c in df.columns], F.col("_chunk"))
+    def numbered(rows: DataFrame, start, stop) -> DataFrame:
+        return rows.withColumn(index, F.explode(F.sequence(start, stop - 1))).select(*df.columns, index)
+
+    zero, total = F.lit(0).cast("long"), F.col(count).cast("long")
+    chunked = df.where(total > chunk).withColumn("_chunk", F.explode(F.sequence(zero, F.floor((total - 1) / chunk).cast("long"))))
     start = F.col("_chunk") * chunk
-    stop = F.least(start + chunk, F.col(count).cast("long")) - 1
-    return spread.withColumn(index, F.explode(F.sequence(start, stop))).drop("_chunk")
+    spread = chunked.repartition(*[F.col(c) for c in df.columns], F.col("_chunk"))
+    return numbered(df.where(total.between(1, chunk)), zero, total).unionByName(numbered(spread, start, F.least(start + chunk, total)))
 
 
 def recency_positions(linked: DataFrame, key: str = APPLICANT) -> DataFrame:
     """Row-level positions 0..n-1 per key, newest month first, then credit, then level.
 
     Rows with a missing month (padded credits) get no position.  Tied rows
-    (same month, credit and level) are interchangeable.
+    (same month, credit and level) are interchangeable.  The counted rows are
+    numbered in one pass and stored before they are repeated.
     """
-    rows = linked.where(F.col(MONTH).isNotNull())
-    months = month_summary(rows, key).select(key, MONTH, "n_levels")
-    newest_first = Window.partitionBy(key).orderBy(F.col(MONTH).desc()).rowsBetween(
+    newest_first = Window.partitionBy(key).orderBy(F.col(MONTH).desc(), CREDIT, LEVEL).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    month_start = months.select(
-        key, MONTH, (F.sum("n_levels").over(newest_first) - F.col("n_levels")).alias("_month_start")
-    )
-    within = Window.partitionBy(key, MONTH).orderBy(CREDIT, LEVEL).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    starts = rows.select(
-        key, CREDIT, MONTH, LEVEL, "n_rows",
-        (F.sum("n_rows").over(within) - F.col("n_rows")).alias("_within"),
-    ).join(month_start, [key, MONTH])
-    expanded = expand_counts(starts, "n_rows")
-    return expanded.select(
-        key, CREDIT, MONTH, LEVEL,
-        (F.col("_month_start") + F.col("_within") + F.col("_i")).cast("int").alias("position"),
-    )
+    before = (F.sum("n_rows").over(newest_first) - F.col("n_rows")).alias("_before")
+    folder = fresh_folder(linked.sparkSession, "recency-positions")
+    rows = linked.where(F.col(MONTH).isNotNull())
+    rows.select(key, CREDIT, MONTH, LEVEL, "n_rows", before).write.parquet(folder)
+    expanded = expand_counts(linked.sparkSession.read.parquet(folder), "n_rows")
+    return expanded.select(key, CREDIT, MONTH, LEVEL, (F.col("_before") + F.col("_i")).cast("int").alias("position"))

@@ -2,7 +2,10 @@
 
 import math
 
+from pyspark.sql import functions as F
+
 from riskloom.operators.audits import application_key_audit, missing_profile
+from riskloom.operators.distribution import expand_counts
 from riskloom.plans.quality import run_approx_history_iqr, run_approx_spine_count, split_statuses
 from tests.compare import duckdb_frame
 
@@ -52,3 +55,10 @@ def test_key_audit_with_a_column_that_only_new_applications_have(spark):
     train = spark.createDataFrame([(1, 0, "a"), (1, 1, "a"), (2, 0, "b"), (3, 0, "c")], "SK_ID_CURR long, TARGET int, kind string")
     test = spark.createDataFrame([(2, "b", 5), (4, "d", 5)], "SK_ID_CURR long, kind string, extra int")
     assert {tuple(r) for r in application_key_audit(train, test).collect()} == {(1, 2, 0, 1, False), (2, 1, 1, 2, True)}
+
+
+def test_small_counts_are_expanded_where_they_lie(spark):
+    table = spark.range(0, 40, 1, 4).select("id", F.spark_partition_id().alias("place"), F.when(F.col("id") == 7, 9).otherwise(2).alias("n"))
+    got = expand_counts(table, "n", chunk=4).withColumn("now", F.spark_partition_id()).collect()
+    assert sorted((r["id"], r["_i"]) for r in got) == [(i, j) for i in range(40) for j in range(9 if i == 7 else 2)]
+    assert all(r["now"] == r["place"] for r in got if r["id"] != 7)
