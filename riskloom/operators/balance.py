@@ -30,6 +30,15 @@ FILL_MONTH = 0
 FILL_STATUS = "0"
 
 
+def dealt(rows: DataFrame, *keys: str) -> DataFrame:
+    """Rows brought together by key, in as many partitions as ``spark.sql.shuffle.partitions`` says.
+
+    Counts and sums are small when written and large in memory.  Adaptive execution, which
+    merges partitions by their written size, would put too many of them into one task.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def fill_missing(balance: DataFrame) -> DataFrame:
     """Missing months become 0 and missing statuses the text ``'0'``.
 
@@ -101,7 +110,7 @@ def balance_groups(balance: DataFrame, min_month: int | None = None) -> DataFram
     would hold nearly every row of a file in memory; rows are dealt by credit
     first, which also serves the join with the credits' owners.
     """
-    return monthly_levels(balance, min_month).repartition(CREDIT).groupBy(CREDIT, MONTH, LEVEL).agg(
+    return dealt(monthly_levels(balance, min_month), CREDIT).groupBy(CREDIT, MONTH, LEVEL).agg(
         F.sum("n_rows").alias("n_rows"), F.sum("n_unknown").alias("n_unknown")
     )
 

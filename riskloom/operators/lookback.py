@@ -33,7 +33,7 @@ from riskloom.functions.moments import (
     recency_slope,
     slope_terms,
 )
-from riskloom.operators.balance import CREDIT, LEVEL, MONTH, UNKNOWN
+from riskloom.operators.balance import CREDIT, LEVEL, MONTH, UNKNOWN, dealt
 
 LEVEL_AGGREGATES = ("sum", "mean", "max", "std", "skew", "kurt")
 UNKNOWN_AGGREGATES = ("sum", "mean")
@@ -66,7 +66,7 @@ def month_summary(linked: DataFrame, key: str) -> DataFrame:
     c, lv = "CAST(n_rows AS DECIMAL(38,0))", f"CAST({LEVEL} AS DECIMAL(38,0))"
     n, lvl = "n_rows", f"CAST({LEVEL} AS BIGINT)"
     return (
-        linked.repartition(key)
+        dealt(linked, key)
         .select("*", before)
         .withColumn(
             "xy_within",
@@ -130,7 +130,8 @@ def added_sums(sums: DataFrame, key: str, periods: Sequence[int | None], trend_p
     """The sums of :func:`lookback_sums`, and of :func:`trend_products`, of all rows of a key added up."""
     names = [(agg, f"p{i}_{name}") for i in range(len(periods)) for name, (agg, _) in _SUMS.items()]
     names += [("sum", f"xy_{p}") for p in trend_periods]
-    return sums.groupBy(key).agg(*[F.expr(f"{agg}({name})").alias(name) for agg, name in names])
+    # An entity has few sums, so adding some up before they are dealt would hold nearly all of them in memory.
+    return dealt(sums, key).groupBy(key).agg(*[F.expr(f"{agg}({name})").alias(name) for agg, name in names])
 
 
 def trend_products(months: DataFrame, key: str, periods: Sequence[int]) -> DataFrame:

@@ -27,6 +27,7 @@ from riskloom.operators.balance import (
     UNKNOWN,
     balance_groups,
     credit_owners,
+    dealt,
     link_groups,
     monthly_levels,
 )
@@ -112,7 +113,7 @@ def _owner_stats(
 ) -> DataFrame:
     """Statistics from the sums of each credit's ``rows``, trends from ``recent``, the counted months that they cover."""
     wanted = every_period(periods, trend_periods)
-    sums = owners.join(lookback_sums(rows, CREDIT, wanted), CREDIT, "left").drop(CREDIT)
+    sums = dealt(owners, CREDIT).join(lookback_sums(rows, CREDIT, wanted), CREDIT, "left").drop(CREDIT)
     # A credit without months counts as one row without level in the whole history.
     padded = {f"p{i}_rows": F.coalesce(f"p{i}_rows", F.lit(1).cast("long")) for i, p in enumerate(wanted) if p is None}
     sums = sums.withColumns(padded) if padded else sums

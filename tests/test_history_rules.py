@@ -4,10 +4,12 @@ import math
 
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from riskloom.plans.history import (
     applicant_history_stats,
     credit_history_stats,
+    history_feature_table,
     history_features,
     stat_columns,
 )
@@ -151,3 +153,12 @@ def test_statistics_shuffle_no_months(spark, capfd):
         stats.explain()
         shuffles = [line for line in capfd.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
         assert shuffles and not any("MONTHS_BALANCE" in line for line in shuffles)
+
+
+def test_sums_of_many_applicants_stay_in_separate_tasks(spark):
+    rows = spark.range(400)
+    bureau = rows.selectExpr("id AS SK_ID_CURR", "id AS SK_ID_BUREAU")
+    balance = rows.selectExpr("id AS SK_ID_BUREAU", "-1 AS MONTHS_BALANCE", "'1' AS STATUS")
+    table = history_feature_table(bureau, balance).select("SK_ID_CURR", F.spark_partition_id().alias("task")).collect()
+    assert len(table) == 400
+    assert len({row.task for row in table}) == int(spark.conf.get("spark.sql.shuffle.partitions"))
