@@ -38,6 +38,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 
+from riskloom.operators.balance import dealt
+
 WEIGHT = "n_rows"
 #: Partial results that a task holds before it passes them on.
 HELD_STATES = 10_000
@@ -137,7 +139,7 @@ def _for_each_group(df: DataFrame, keys: Sequence[str], func: Callable[[pa.Table
             columns = [pa.array([r.get(f.name) for r in records], f.type, from_pandas=True) for f in arrow_schema]
             yield pa.RecordBatch.from_arrays(columns, schema=arrow_schema)
 
-    return df.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(apply, schema)
+    return dealt(df, *keys).sortWithinPartitions(*keys).mapInArrow(apply, schema)
 
 
 def grouped_features(
@@ -161,7 +163,7 @@ def grouped_features(
     rows = df.where(no_null_key)
     if weight:
         # Counted rows hardly shrink any more: dealing them by key serves the sum and the function.
-        rows = rows.repartition(*keys)
+        rows = dealt(rows, *keys)
     multiplicity = F.sum(weight) if weight else F.count(F.lit(1))
     compact = rows.groupBy(*keys, *columns).agg(multiplicity.cast("long").alias(WEIGHT))
     _ship_by_value(func)

@@ -24,6 +24,7 @@ from riskloom.operators.balance import (
     UNKNOWN,
     balance_groups,
     credit_owners,
+    dealt,
     decode_statuses,
     fill_missing,
     link_groups,
@@ -155,7 +156,7 @@ def monthly_row_features(
     rows of credits without months included; they are counted by credit before they
     are dealt by applicant.  An undecodable status fails the job.
     """
-    months = decode_statuses(fill_missing(balance.select(CREDIT, MONTH, STATUS))).repartition(CREDIT)
+    months = dealt(decode_statuses(fill_missing(balance.select(CREDIT, MONTH, STATUS))), CREDIT)
     counted = months.groupBy(CREDIT, MONTH, STATUS, LEVEL, UNKNOWN).agg(F.count(F.lit(1)).alias("_months"))
     owners = credit_owners(bureau).groupBy(APPLICANT, CREDIT).agg(F.count(F.lit(1)).alias("_listed"))
     linked = owners.join(counted, CREDIT, "left").select(

@@ -1,6 +1,7 @@
 """What a user's own functions receive and what becomes of their results."""
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from riskloom.operators import custom
 from riskloom.operators.custom import grouped_features, map_values, merged_features, row_features
@@ -89,3 +90,11 @@ def test_functions_do_not_get_groups_one_at_a_time(spark, capfd):
     table = spark.range(10).selectExpr("id as k", "id as v")
     grouped_features(table, ["k"], ["v"], lambda rows: {"k": int(rows["k"].iloc[0])}, "k long").explain()
     assert "FlatMapGroups" not in capfd.readouterr().out
+
+
+def test_groups_of_user_functions_stay_in_separate_tasks(spark):
+    rows = spark.range(400).selectExpr("id AS key", "id AS value")
+    found = grouped_features(rows, ["key"], ["value"], lambda group: {"key": int(group["key"].iloc[0])}, "key bigint")
+    tasks = found.select("key", F.spark_partition_id().alias("task")).collect()
+    assert len(tasks) == 400
+    assert len({row.task for row in tasks}) == int(spark.conf.get("spark.sql.shuffle.partitions"))
