@@ -97,7 +97,13 @@ def stats_from_groups(
     degenerate: str = "zero",
     aggregates: dict[str, Sequence[str]] | None = None,
 ) -> DataFrame:
-    """Look-back statistics from owner rows and counted monthly groups (see ``balance_groups``)."""
+    """Look-back statistics from owner rows and counted monthly groups (see ``balance_groups``).
+
+    When every look-back is finite, months older than the longest one are not read.
+    """
+    wanted = every_period(periods, trend_periods)
+    if _finite(wanted):
+        groups = groups.where(F.col(MONTH) >= -max(wanted))
     recent = groups.where(F.col(MONTH) >= -max(trend_periods)) if trend_periods else None
     return _owner_stats(owners, groups, recent, periods, trend_periods, degenerate, aggregates)
 

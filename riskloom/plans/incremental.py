@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskloom.operators.balance import APPLICANT, CREDIT, LEVEL, MONTH, balance_groups
+from riskloom.operators.balance import APPLICANT, CREDIT, LEVEL, MONTH, balance_groups, dealt
 
 FeatureBuilder = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -234,4 +234,5 @@ class HistoryFeatureStore:
 
 
 def _added_up(months: DataFrame) -> DataFrame:
-    return months.groupBy(CREDIT, MONTH, LEVEL).agg(F.sum("n_rows").alias("n_rows"), F.sum("n_unknown").alias("n_unknown"))
+    # Few groups repeat between parts; dealt by credit, they are also in place for what follows.
+    return dealt(months, CREDIT).groupBy(CREDIT, MONTH, LEVEL).agg(F.sum("n_rows").alias("n_rows"), F.sum("n_unknown").alias("n_unknown"))

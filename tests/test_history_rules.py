@@ -6,11 +6,13 @@ import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+from riskloom.operators.balance import balance_groups
 from riskloom.plans.history import (
     applicant_history_stats,
     credit_history_stats,
     history_feature_table,
     history_features,
+    standard_features_from_groups,
     stat_columns,
 )
 
@@ -162,3 +164,15 @@ def test_sums_of_many_applicants_stay_in_separate_tasks(spark):
     table = history_feature_table(bureau, balance).select("SK_ID_CURR", F.spark_partition_id().alias("task")).collect()
     assert len(table) == 400
     assert len({row.task for row in table}) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_stored_months_before_the_lookback_are_not_read(spark, tables, tmp_path, capfd):
+    bureau, balance = tables
+    balance_groups(balance).write.parquet(str(tmp_path / "months"))
+    features = standard_features_from_groups(bureau, spark.read.parquet(str(tmp_path / "months")))
+    capfd.readouterr()
+    features.explain()
+    scans = [line for line in capfd.readouterr().out.splitlines() if "FileScan" in line]
+    assert scans and all("GreaterThanOrEqual(MONTHS_BALANCE,-" in line for line in scans)
+    expected = history_feature_table(bureau, balance)
+    assert sorted(map(repr, features.collect())) == sorted(map(repr, expected.collect()))
